@@ -9,8 +9,21 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from circlekit.operators import adjacency, metrics, mutual, profiles, quality, reviews
+from circlekit.operators import (
+    adjacency,
+    approx,
+    directory,
+    iterative,
+    learning,
+    metrics,
+    mutual,
+    profiles,
+    quality,
+    reviews,
+)
+from circlekit.session import scratch_path
 from circlekit.sources import tables
+from circlekit.streaming import graph_streams, review_streams
 
 # --- friendship graph: cleaning and structure ------------------------------
 
@@ -302,3 +315,140 @@ def review_data_quality_summary(spark: SparkSession, base_dir: str) -> DataFrame
         tables.businesses(spark, base_dir),
         tables.reviewers(spark, base_dir),
     )
+
+
+# --- iterative graph algorithms --------------------------------------------
+
+
+def connected_components(spark: SparkSession, base_dir: str) -> DataFrame:
+    return iterative.connected_components(tables.friend_lists(spark, base_dir))
+
+
+def pagerank(spark: SparkSession, base_dir: str) -> DataFrame:
+    return iterative.pagerank(tables.friend_lists(spark, base_dir))
+
+
+def k_core_numbers(spark: SparkSession, base_dir: str) -> DataFrame:
+    return iterative.k_core_numbers(tables.friend_lists(spark, base_dir))
+
+
+def hop_distance_from_user(spark: SparkSession, base_dir: str) -> DataFrame:
+    return iterative.hop_distance(tables.friend_lists(spark, base_dir), source=7)
+
+
+def label_propagation_communities(spark: SparkSession, base_dir: str) -> DataFrame:
+    return iterative.label_propagation(tables.friend_lists(spark, base_dir))
+
+
+# --- approximate answers ---------------------------------------------------
+
+
+def approx_triangle_count(spark: SparkSession, base_dir: str) -> DataFrame:
+    return approx.approx_triangle_count(tables.friend_lists(spark, base_dir))
+
+
+def approx_degree_quantiles(spark: SparkSession, base_dir: str) -> DataFrame:
+    return approx.approx_degree_quantiles(tables.friend_lists(spark, base_dir))
+
+
+def approx_two_hop_reach(spark: SparkSession, base_dir: str) -> DataFrame:
+    return approx.approx_two_hop_reach(tables.friend_lists(spark, base_dir))
+
+
+def similar_users_by_friends(spark: SparkSession, base_dir: str) -> DataFrame:
+    return approx.similar_users_by_friends(tables.friend_lists(spark, base_dir))
+
+
+def approx_distinct_reviewers_per_business(spark: SparkSession, base_dir: str) -> DataFrame:
+    return approx.approx_distinct_reviewers_per_business(tables.reviews(spark, base_dir))
+
+
+def approx_median_stars_per_business(spark: SparkSession, base_dir: str) -> DataFrame:
+    return approx.approx_median_stars_per_business(tables.reviews(spark, base_dir))
+
+
+def heavy_hitter_businesses(spark: SparkSession, base_dir: str) -> DataFrame:
+    return approx.heavy_hitter_businesses(tables.reviews(spark, base_dir))
+
+
+# --- models ----------------------------------------------------------------
+
+
+def rating_matrix_factorization(spark: SparkSession, base_dir: str) -> DataFrame:
+    return learning.rating_matrix_factorization(tables.reviews(spark, base_dir))
+
+
+def friend_link_prediction(spark: SparkSession, base_dir: str) -> DataFrame:
+    return learning.friend_link_prediction(tables.friend_lists(spark, base_dir))
+
+
+# --- upserted tables -------------------------------------------------------
+
+
+def business_directory_merge(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Merge the directory into a fresh keyed table, then read the table back."""
+    table = scratch_path(spark, "business-directory")
+    directory.merge_directory_batch(spark, table, tables.businesses(spark, base_dir), version=0)
+    return directory.read_directory(spark, table)
+
+
+def reviews_upsert(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Upsert all review rows into a fresh table keyed by review_id, then read it."""
+    table = scratch_path(spark, "review-table")
+    directory.merge_reviews_batch(spark, table, tables.reviews(spark, base_dir), version=0)
+    return directory.read_review_table(spark, table)
+
+
+# --- streams, run over the whole table until caught up ---------------------
+
+
+def streaming_review_counts(spark: SparkSession, base_dir: str) -> DataFrame:
+    root = scratch_path(spark, "stream-review-counts")
+    review_streams.run_review_counts(
+        spark,
+        base_dir,
+        table=f"{root}/table",
+        quarantine=f"{root}/quarantine",
+        checkpoint=f"{root}/checkpoint",
+        files="reviews.parquet",
+    )
+    return review_streams.read_review_counts(spark, f"{root}/table")
+
+
+def streaming_location_ratings(spark: SparkSession, base_dir: str) -> DataFrame:
+    root = scratch_path(spark, "stream-location-ratings")
+    review_streams.run_location_ratings(
+        spark,
+        base_dir,
+        tables.businesses(spark, base_dir),
+        output=f"{root}/out",
+        checkpoint=f"{root}/checkpoint",
+        files="reviews.parquet",
+    )
+    return spark.read.schema(review_streams.LOCATION_ROWS).parquet(f"{root}/out")
+
+
+def streaming_top_reviewed_businesses(spark: SparkSession, base_dir: str) -> DataFrame:
+    root = scratch_path(spark, "stream-top-reviewed")
+    review_streams.run_top_reviewed(
+        spark,
+        base_dir,
+        tables.businesses(spark, base_dir),
+        table=f"{root}/table",
+        checkpoint=f"{root}/checkpoint",
+        k=10,
+        files="reviews.parquet",
+    )
+    return review_streams.read_top_reviewed(spark, f"{root}/table")
+
+
+def incremental_mutual_friend_counts(spark: SparkSession, base_dir: str) -> DataFrame:
+    root = scratch_path(spark, "stream-mutual-counts")
+    graph_streams.run_incremental_mutual_counts(
+        spark,
+        base_dir,
+        table=f"{root}/table",
+        checkpoint=f"{root}/checkpoint",
+        files="friend_lists.parquet",
+    )
+    return graph_streams.read_mutual_counts(spark, f"{root}/table")
