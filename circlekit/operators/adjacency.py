@@ -32,7 +32,7 @@ def listed_edges(friend_lists: DataFrame) -> DataFrame:
     return (
         _tokens(friend_lists)
         .where(is_decimal_token(F.col("token")))
-        .select("user_id", F.col("token").cast("bigint").alias("friend_id"))
+        .select("user_id", F.col("token").try_cast("bigint").alias("friend_id"))
         .where(F.col("friend_id") != F.col("user_id"))
     )
 
@@ -65,7 +65,7 @@ def read_adjacency(friend_lists: DataFrame) -> DataFrame:
     """
     tokens = _tokens(friend_lists).select(
         "user_id",
-        F.when(is_decimal_token(F.col("token")), F.col("token").cast("bigint")).alias("f"),
+        F.when(is_decimal_token(F.col("token")), F.col("token").try_cast("bigint")).alias("f"),
     )
     tokens = tokens.where(F.col("f").isNull() | (F.col("f") != F.col("user_id")))
     return tokens.groupBy("user_id").agg(

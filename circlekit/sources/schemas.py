@@ -10,7 +10,7 @@ from pyspark.sql.types import LongType, StringType, StructField, StructType
 
 FRIEND_LISTS = StructType(
     [
-        StructField("user_id", LongType(), False),
+        StructField("user_id", LongType(), True),
         StructField("friends", StringType(), True),
     ]
 )
@@ -28,13 +28,13 @@ PROFILE_FIELDS = [
 ]
 
 PROFILES = StructType(
-    [StructField("user_id", LongType(), False)]
+    [StructField("user_id", LongType(), True)]
     + [StructField(name, StringType(), True) for name in PROFILE_FIELDS]
 )
 
 BUSINESSES = StructType(
     [
-        StructField("business_id", StringType(), False),
+        StructField("business_id", StringType(), True),
         StructField("full_address", StringType(), True),
         StructField("categories", StringType(), True),
     ]
@@ -42,16 +42,16 @@ BUSINESSES = StructType(
 
 REVIEWS = StructType(
     [
-        StructField("review_id", StringType(), False),
-        StructField("user_id", StringType(), False),
-        StructField("business_id", StringType(), False),
+        StructField("review_id", StringType(), True),
+        StructField("user_id", StringType(), True),
+        StructField("business_id", StringType(), True),
         StructField("stars", StringType(), True),
     ]
 )
 
 REVIEWERS = StructType(
     [
-        StructField("user_id", StringType(), False),
+        StructField("user_id", StringType(), True),
         StructField("name", StringType(), True),
         StructField("url", StringType(), True),
     ]
