@@ -27,13 +27,20 @@ def strip_space(col: Column) -> Column:
     return F.regexp_replace(col, OUTER_SPACE, "")
 
 
+# A comma with any white space around it, separating friend-list tokens.
+TOKEN_SEPARATOR = r"\s*,\s*"
+
+
 def friend_tokens(friends: Column) -> Column:
     """The raw comma-separated tokens of a friend list, white space trimmed.
 
-    A null list gives no tokens; empty tokens (',,' or a trailing comma) are
-    kept here and dropped by the callers' validity test.
+    The list is trimmed once and split on commas with their surrounding
+    white space, which trims every token without a per-element lambda (and
+    so stays in generated code).  A null list gives no tokens; empty tokens
+    (',,' or a trailing comma) are kept here and dropped by the callers'
+    validity test.
     """
-    return F.transform(F.split(F.coalesce(friends, F.lit("")), ","), strip_space)
+    return F.split(strip_space(F.coalesce(friends, F.lit(""))), TOKEN_SEPARATOR)
 
 
 def is_decimal_token(token: Column) -> Column:

@@ -21,6 +21,7 @@ from circlekit.operators import (
     quality,
     reviews,
 )
+from circlekit.plans import reports, sql
 from circlekit.session import scratch_path
 from circlekit.sources import tables
 from circlekit.streaming import graph_streams, review_streams
@@ -452,3 +453,53 @@ def incremental_mutual_friend_counts(spark: SparkSession, base_dir: str) -> Data
         files="friend_lists.parquet",
     )
     return graph_streams.read_mutual_counts(spark, f"{root}/table")
+
+
+# --- the core questions through Spark SQL -------------------------------------
+
+
+def sql_mutual_friend_counts(spark: SparkSession, base_dir: str) -> DataFrame:
+    sql.register_tables(spark, base_dir)
+    return sql.sql_mutual_friend_counts(spark)
+
+
+def sql_mutual_friend_counts_with_zero(spark: SparkSession, base_dir: str) -> DataFrame:
+    sql.register_tables(spark, base_dir)
+    return sql.sql_mutual_friend_counts(spark, include_zero=True)
+
+
+def sql_top_friend_pair_profiles(spark: SparkSession, base_dir: str) -> DataFrame:
+    sql.register_tables(spark, base_dir)
+    return sql.sql_top_friend_pair_profiles(spark, k=10)
+
+
+def sql_top_reviewed_businesses(spark: SparkSession, base_dir: str) -> DataFrame:
+    sql.register_tables(spark, base_dir)
+    return sql.sql_top_reviewed_businesses(spark, k=10)
+
+
+def sql_ratings_in_location(spark: SparkSession, base_dir: str) -> DataFrame:
+    sql.register_tables(spark, base_dir)
+    return sql.sql_ratings_in_location(spark, location="Palo Alto")
+
+
+# --- text reports, written and read back -------------------------------------
+
+
+def mutual_friend_counts_report(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Write the ``a,b<TAB>count`` report to a fresh folder and read its lines."""
+    path = scratch_path(spark, "mutual-counts-report")
+    reports.write_mutual_counts(mutual.mutual_friend_counts(tables.friend_lists(spark, base_dir)), path)
+    return spark.read.text(path)
+
+
+def ratings_in_location_report(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Write the ``user_id,stars`` report as one file and read its lines."""
+    path = scratch_path(spark, "ratings-report")
+    reports.write_ratings(
+        reviews.ratings_in_location(
+            tables.reviews(spark, base_dir), tables.businesses(spark, base_dir), "Palo Alto"
+        ),
+        path,
+    )
+    return spark.read.text(path)

@@ -17,8 +17,25 @@ from pyspark.sql import functions as F
 from circlekit.functions.cleaning import friend_tokens, is_decimal_token
 
 
+def spread_lines(friend_lists: DataFrame) -> DataFrame:
+    """Spread the lines over all task slots when the scan yields fewer splits.
+
+    Each line expands into one row per listed id, so parsing is the costly
+    step.  A large input already arrives in more splits than there are task
+    slots and is left alone; a small or unsplittable one (a single file) is
+    dealt round-robin over the slots first, which costs one shuffle of the
+    raw lines instead of parsing everything in one task.
+    """
+    if friend_lists.isStreaming:
+        return friend_lists
+    slots = friend_lists.sparkSession.sparkContext.defaultParallelism
+    if friend_lists.rdd.getNumPartitions() >= slots:
+        return friend_lists
+    return friend_lists.repartition(slots)
+
+
 def _tokens(friend_lists: DataFrame) -> DataFrame:
-    return friend_lists.select(
+    return spread_lines(friend_lists).select(
         "user_id", F.explode(friend_tokens(F.col("friends"))).alias("token")
     )
 
