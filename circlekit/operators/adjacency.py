@@ -15,6 +15,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from circlekit.functions.cleaning import friend_tokens, is_decimal_token
+from circlekit.sources.sinks import write_table
 
 
 def spread_lines(friend_lists: DataFrame) -> DataFrame:
@@ -233,3 +234,13 @@ def symmetrized_adjacency(friend_lists: DataFrame) -> DataFrame:
         .groupBy("user_id")
         .agg(F.array_sort(F.collect_set("friend_id")).alias("friends"))
     )
+
+
+def write_adjacency(friend_lists: DataFrame, path: str, symmetric: bool = False) -> None:
+    """Store the clean (or the symmetrised) adjacency as a table keyed by user_id.
+
+    The table is a pure function of the lines, so writing it again from the
+    same lines, in any order or split, stores the same rows.
+    """
+    table = symmetrized_adjacency(friend_lists) if symmetric else read_adjacency(friend_lists)
+    write_table(table, path, key=["user_id"])

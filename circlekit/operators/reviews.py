@@ -65,6 +65,12 @@ def review_quarantine(reviews: DataFrame) -> DataFrame:
     )
 
 
+def write_reviews(reviews: DataFrame, valid_path: str, quarantine_path: str) -> None:
+    """Store the valid reviews, and the malformed rows with their reason apart."""
+    valid_reviews(reviews).write.mode("overwrite").parquet(valid_path)
+    review_quarantine(reviews).write.mode("overwrite").parquet(quarantine_path)
+
+
 def read_businesses(businesses: DataFrame) -> DataFrame:
     """Distinct directory rows; an id with differing rows keeps each of them."""
     return businesses.select("business_id", "full_address", "categories").distinct()

@@ -62,8 +62,12 @@ def read_delimited(spark: SparkSession, path: str) -> DataFrame:
 
 
 def write_table(df: DataFrame, path: str, key: list[str] | None = None) -> None:
-    """Replace a Parquet table; rows are clustered by ``key`` when given."""
-    out = df.repartition(*key) if key else df
+    """Replace a Parquet table; with ``key``, rows are hash-clustered and sorted by it.
+
+    Clustering by key puts each key's rows in one file and sorting gives the
+    files tight min/max statistics, so lookups by key skip most row groups.
+    """
+    out = df.repartition(*key).sortWithinPartitions(*key) if key else df
     out.write.mode("overwrite").parquet(path)
 
 

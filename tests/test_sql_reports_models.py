@@ -118,3 +118,26 @@ def test_location_filter_reaches_the_scan(spark, small_dir):
     df = reviews.businesses_in_location(tables.businesses(spark, small_dir), "Palo Alto")
     plan = _plan(df)
     assert "PushedFilters: [IsNotNull(full_address), StringContains(full_address,Palo Alto)]" in plan
+
+
+def test_adjacency_table_reload_is_unchanged(spark, small_dir, workdir):
+    from circlekit.operators import adjacency
+
+    fl = tables.friend_lists(spark, small_dir)
+    adjacency.write_adjacency(fl, f"{workdir}/a")
+    adjacency.write_adjacency(fl.unionByName(fl).repartition(3), f"{workdir}/b")
+
+    def rows(path):
+        return sorted((r.user_id, tuple(r.friends)) for r in spark.read.parquet(path).collect())
+
+    assert rows(f"{workdir}/a") == rows(f"{workdir}/b")
+    adjacency.write_adjacency(fl, f"{workdir}/s", symmetric=True)
+    sym = dict(rows(f"{workdir}/s"))
+    assert all(u in sym[f] for u, fs in sym.items() for f in fs)
+
+
+def test_reviews_written_with_quarantine(spark, small_dir, workdir):
+    rv = tables.reviews(spark, small_dir)
+    reviews.write_reviews(rv, f"{workdir}/v", f"{workdir}/q")
+    assert spark.read.parquet(f"{workdir}/v").count() + spark.read.parquet(f"{workdir}/q").count() == rv.count()
+    assert set(spark.read.parquet(f"{workdir}/q").columns) >= {"reason", "stars"}
