@@ -18,6 +18,7 @@ from circlekit.llm.common import materialize
 
 HASH_BITS = 48
 LEVEL_BITS = 12
+SALTS = 64
 
 
 def count_words(text: Column) -> Column:
@@ -52,6 +53,17 @@ def weighted_targets(sizes: DataFrame, weights: list[float], most_repeats: int)
     )
 
 
+def _with_facts(docs: DataFrame, facts: DataFrame) -> DataFrame:
+    """Documents with the facts of their source; ``facts`` calls the source ``s``.
+
+    One source can hold much of the table, so its documents are dealt over
+    ``SALTS`` keys and its facts, a single row, are repeated for each.
+    """
+    facts = facts.withColumn("salt", F.explode(F.sequence(F.lit(0), F.lit(SALTS - 1))))
+    salt = F.pmod("h", F.lit(SALTS)).cast("int")
+    return docs.join(facts, F.col("source").eqNullSafe(F.col("s")) & (salt == F.col("salt"))).drop("salt")
+
+
 def _budget_ends(docs: DataFrame, budgets: DataFrame) -> DataFrame:
     """Where each source's budget ends among the documents offered to it.
 
@@ -71,9 +83,8 @@ def _budget_ends(docs: DataFrame, budgets: DataFrame) -> DataFrame:
             F.col("source").alias("s"), "low", "high", "longest", F.col("left").alias("budget_left"))
         running = Window.partitionBy("source").orderBy("bucket")
         ends = (
-            docs.join(searched, F.col("source").eqNullSafe(F.col("s"))
-                      & (F.col("h") >= F.col("low")) & (F.col("h") < F.col("high"))
-                      & (F.col("size") <= F.col("longest")))
+            _with_facts(docs, searched)
+            .where("h >= low and h < high and size <= longest")
             .groupBy("source", F.shiftright("h", low_bits).alias("bucket"))
             .agg(F.sum("size").alias("words"), F.min("h").alias("least"), F.max("h").alias("most"),
                  F.max("budget_left").alias("budget_left"))
@@ -146,7 +157,7 @@ def select_words(
     facts = facts.withColumnRenamed("source", "s")
     once_more = F.exists("rules", lambda r: (F.col("h") >= r["first"]) & (F.col("h") < r["last"])
                          & (F.col("size") <= r["longest"]))
-    return docs.join(facts, F.col("source").eqNullSafe(F.col("s"))).select(
+    return _with_facts(docs, facts).select(
         *docs.columns, "source_size", "target",
         (F.col("whole") + F.coalesce(once_more, F.lit(False)).cast("int")).cast("bigint").alias("times"),
     )
