@@ -10,27 +10,76 @@ each, and what rounding leaves over is packed greedily, largest first.
 
 from __future__ import annotations
 
-import zlib
+import json
+import os
 from collections import Counter
 
 import numpy as np
-import pandas as pd
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_type
-from pyspark.sql.types import LongType
 
 from circlekit.llm.common import materialize, number_rows, text_slices
 
-#: Words whose token ids a worker remembers before it starts afresh.
+#: Words whose token ids a worker remembers before it forgets those not used since as many others.
 REMEMBERED_WORDS = 400_000
+#: Words handed to the tokenizer as one text.
+JOINED_WORDS = 256
+PUNCTUATION = ".,;:!?*%#$&|()\"-"
 
 
-def encode_words(words: list[str], tokenizer, known: dict[str, bytes]) -> None:
-    """Add the ids of each word in ``words`` to ``known``, as 32-bit little-endian bytes."""
-    for word, encoding in zip(words, tokenizer.encode_batch_fast(words, add_special_tokens=False)):
-        known[word] = np.array(encoding.ids, dtype="<u4").tobytes()
+class WordEncoder:
+    """Token ids of words, as 32-bit little-endian bytes, encoding each new word once.
+
+    Every run of letters and every run of punctuation ends with a token that
+    can stand only at an end.  Plain words are therefore encoded many at a time
+    and told apart by those tokens, which costs far less than a call for each.
+    """
+
+    def __init__(self, tokenizer_file: str) -> None:
+        from tokenizers import Tokenizer
+
+        os.environ["TOKENIZERS_PARALLELISM"] = "false"  # Spark runs one task per core
+        self.tokenizer = Tokenizer.from_file(tokenizer_file)
+        self.tokenizer.encode_special_tokens = True
+        suffix = json.loads(self.tokenizer.to_str())["model"].get("end_of_word_suffix")
+        vocabulary = self.tokenizer.get_vocab()
+        self.ends = np.zeros(max(vocabulary.values()) + 1, dtype=bool)
+        self.ends[[i for token, i in vocabulary.items() if suffix and token.endswith(suffix)]] = True
+        self.recent: dict[str, bytes] = {}
+        self.older: dict[str, bytes] = {}
+
+    def learn(self, words: set[str]) -> dict[str, bytes]:
+        """The ids of all words so far, those in ``words`` among them."""
+        if len(self.recent) > REMEMBERED_WORDS:
+            self.older, self.recent = self.recent, {}
+        new = words.difference(self.recent)
+        self.recent.update((w, self.older[w]) for w in new.intersection(self.older))
+        single, plain, runs = [], [], []
+        for word in new.difference(self.older):
+            letters = word.rstrip(PUNCTUATION)
+            if letters.isalpha():
+                plain.append(word)
+                runs.append(1 + (letters != word))
+            else:
+                single.append(word)
+        for start in range(0, len(plain), JOINED_WORDS):
+            group = plain[start : start + JOINED_WORDS]
+            ids = self._ids(" ".join(group))
+            stops = np.flatnonzero(self.ends[ids]) + 1
+            last = np.cumsum(runs[start : start + JOINED_WORDS])
+            if len(stops) == last[-1]:
+                cuts = [0, *(4 * stops[last - 1]).tolist()]
+                raw = ids.tobytes()
+                self.recent.update((w, raw[a:b]) for w, a, b in zip(group, cuts, cuts[1:]))
+            else:  # a letter became several characters in lower case
+                single += group
+        self.recent.update((w, self._ids(w).tobytes()) for w in single)
+        return self.recent
+
+    def _ids(self, text: str) -> np.ndarray:
+        return np.array(self.tokenizer.encode(text, add_special_tokens=False).ids, dtype="<u4")
 
 
 def cut_documents(
@@ -49,18 +98,12 @@ def cut_documents(
     """
 
     def encode(batches):
-        from tokenizers import Tokenizer
-
-        tokenizer = Tokenizer.from_file(tokenizer_file)
-        tokenizer.encode_special_tokens = True
-        known: dict[str, bytes] = {}
+        encoder = WordEncoder(tokenizer_file)
         end = np.array([end_id], dtype="<u4").tobytes()
         for table in text_slices(batches, "text"):
             found = {"id": [], "start": [], "length": [], "ids": [], "doc_tokens": []}
             texts = [(text or "").replace("\n", " ").split(" ") for text in table["text"].to_pylist()]
-            if len(known) > REMEMBERED_WORDS:
-                known.clear()
-            encode_words(list({w for words in texts for w in words}.difference(known)), tokenizer, known)
+            known = encoder.learn(set().union(*texts))
             for doc, words in zip(table["id"].to_pylist(), texts):
                 ids = b"".join([known[w] for w in words]) + end
                 total = len(ids) // 4
@@ -78,12 +121,6 @@ def cut_documents(
                                    "ids binary, doc_tokens long")
 
 
-@F.pandas_udf(LongType())
-def ids_crc32(ids: pd.Series) -> pd.Series:
-    """Unsigned CRC-32 of each piece's ids."""
-    return ids.map(zlib.crc32)
-
-
 def fit_patterns(counts: dict[int, int], window: int, rounds: int = 400) -> list[tuple[tuple[int, ...], float]]:
     """Patterns of up to three lengths that nearly fill ``window``, with real repeat counts.
 

@@ -66,7 +66,7 @@ def pack_documents(docs: DataFrame) -> DataFrame:
     pieces = packing.cut_documents(docs, tokenizer_file("word_bpe_49k.json"))
     pieces = pieces.select(
         F.col("id").alias("doc_id"), "start", "length",
-        packing.ids_crc32("ids").alias("ids_crc32"), "doc_tokens",
+        F.crc32("ids").alias("ids_crc32"), "doc_tokens",
     )
     return packing.pack(pieces, order="doc_id")
 
