@@ -149,11 +149,17 @@ def train(
     from, and ``ValueError`` is raised.
     """
     labelled = docs.where(F.col(lang_col).isNotNull() & F.col(text_col).isNotNull())
+    sizes = labelled.groupBy(F.col(lang_col).alias("lang")).count().collect()
+    if not sizes:
+        raise ValueError("no row has both a text and a language")
+    # Of a large language only the lowest hashes are ranked: on average four
+    # times as many as are needed.  Ids are chosen before any text is read.
+    share = F.create_map(*[F.lit(x) for lang, n in sizes for x in (lang, min(1.0, 4 * docs_per_language / n))])
     place = Window.partitionBy("lang").orderBy("h", "id")
-    # Ids are chosen before any text is read for them.
     chosen = (
         labelled.select(F.col(lang_col).alias("lang"), F.col(id_col).alias("id"),
-                        F.xxhash64(F.col(id_col), F.lit("train")).alias("h"))
+                        F.shiftrightunsigned(F.xxhash64(F.col(id_col), F.lit("train")), 11).alias("h"))
+        .where(F.col("h") < share[F.col("lang")] * float(1 << 53))
         .withColumn("place", F.row_number().over(place)).where(F.col("place") <= docs_per_language)
         .select("id", (F.col("place") % 10 == 0).alias("calibrates"))
     )
@@ -173,8 +179,6 @@ def train(
         .mapInArrow(count, "lang string, gram long, n long")
         .groupBy("lang", "gram").agg(F.sum("n").alias("n")).toPandas().sort_values(["lang", "gram"])
     )
-    if counts.empty:
-        raise ValueError("no row has both a text and a language")
     languages = sorted(counts["lang"].unique())
     which = np.searchsorted(np.array(languages, dtype=object), counts["lang"].to_numpy())
     models = build_models(languages, which, counts["gram"].to_numpy(), counts["n"].to_numpy(float))
