@@ -17,6 +17,7 @@ from __future__ import annotations
 from dataclasses import dataclass, field
 
 import pandas as pd
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -141,7 +142,6 @@ def format_chats(
         F.coalesce(F.floor(F.col(turn_col) / turns_per_part), F.lit(0)).cast("long").alias("part"),
     )
     kind = rows.schema["conv_id"].dataType.simpleString()
-    order = ["turn", "role", "text"]
 
     def borders(conv: pd.DataFrame) -> pd.DataFrame:
         """Cheapest state before and after each part, from the parts' own least costs."""
@@ -166,17 +166,22 @@ def format_chats(
         table = [(s, e, c) for s in STATES for e, c in solve(roles, s, costs)[0].items()]
         return pd.DataFrame({"conv_id": part["conv_id"].iloc[:1], "part": part["part"].iloc[:1], "costs": [table]})
 
-    def render(part: pd.DataFrame) -> pd.DataFrame:
-        part = part.sort_values(order, na_position="first")
-        before, after, last = part[["before", "after", "last"]].iloc[0]
-        roles = part["role"].tolist()
+    def render(part: pa.Table) -> pa.Table:
+        rank = lambda value: (value is not None, value)
+        turns = sorted(part.select(["turn", "role", "text"]).to_pylist(),
+                       key=lambda t: (rank(t["turn"]), rank(t["role"]), t["text"]))
+        before, after, last = (part[name][0].as_py() for name in ("before", "after", "last"))
+        roles = [t["role"] for t in turns]
         given = repair(roles, before or START, after, costs)
-        text, merged, inserted = _write(part["text"].tolist(), given, before or START, template)
-        return pd.DataFrame({
-            "conv_id": part["conv_id"].iloc[:1], "part": part["part"].iloc[:1],
-            "text": text + (template.closing if last else ""), "n_turns": len(part), "merged": merged,
-            "relabelled": sum(a != b for a, b in zip(roles, given)), "inserted": inserted,
-        })
+        text, merged, inserted = _write([t["text"] for t in turns], given, before or START, template)
+        relabelled = sum(a != b for a, b in zip(roles, given))
+        counts = {"n_turns": len(turns), "merged": merged, "relabelled": relabelled, "inserted": inserted}
+        return pa.Table.from_arrays(
+            [part["conv_id"].slice(0, 1), part["part"].slice(0, 1),
+             pa.array([text + (template.closing if last else "")], pa.string()),
+             *[pa.array([n], pa.int64()) for n in counts.values()]],
+            names=["conv_id", "part", "text", *counts],
+        )
 
     # Only conversations with several parts need the states at their borders.
     spans = rows.groupBy("conv_id").agg(F.min("part").alias("low"), F.max("part").alias("high"))
@@ -195,6 +200,6 @@ def format_chats(
         rows.join(known, F.col("conv_id").eqNullSafe(F.col("c")) & (F.col("part") == F.col("p")), "left")
         .drop("c", "p").withColumn("last", F.coalesce("last", F.lit(True)))
         .groupBy("conv_id", "part")
-        .applyInPandas(render, f"conv_id {kind}, part long, text string, n_turns long, merged long, "
+        .applyInArrow(render, f"conv_id {kind}, part long, text string, n_turns long, merged long, "
                                "relabelled long, inserted long")
     )
