@@ -149,7 +149,7 @@ def format_chats(
         best, back = {START: 0.0}, []
         for table in conv["costs"]:
             reached, came = {}, {}
-            for before, after, cost in table:
+            for before, after, cost in (way.values() for way in table):
                 if before in best and best[before] + cost < reached.get(after, float("inf")):
                     reached[after], came[after] = best[before] + cost, before
             best = reached
@@ -163,7 +163,7 @@ def format_chats(
 
     def part_costs(part: pd.DataFrame) -> pd.DataFrame:
         roles = part.sort_values(["turn", "role"], na_position="first")["role"].tolist()
-        table = [(s, e, c) for s in STATES for e, c in solve(roles, s, costs)[0].items()]
+        table = [{"before": s, "after": e, "cost": c} for s in STATES for e, c in solve(roles, s, costs)[0].items()]
         return pd.DataFrame({"conv_id": part["conv_id"].iloc[:1], "part": part["part"].iloc[:1], "costs": [table]})
 
     def render(part: pa.Table) -> pa.Table:
