@@ -8,10 +8,12 @@ it.  The folder holds one ``<table>.parquet`` per raw table.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from circlekit.operators import (
     adjacency,
     approx,
+    change_logs,
     directory,
     iterative,
     learning,
@@ -23,9 +25,12 @@ from circlekit.operators import (
 )
 from circlekit.plans import reports, sql
 from circlekit.session import scratch_path
-from circlekit.sources import tables
+from circlekit.sources import tables, text_files
 from circlekit.streaming import graph_streams, review_streams
 
+#: Files that a stream over a whole table takes at a time.
+FILES_PER_BATCH = 1000
+
 # --- friendship graph: cleaning and structure ------------------------------
 
 
@@ -383,6 +388,21 @@ def friend_link_prediction(spark: SparkSession, base_dir: str) -> DataFrame:
     return learning.friend_link_prediction(tables.friend_lists(spark, base_dir))
 
 
+def friend_link_prediction_holdout(spark: SparkSession, base_dir: str) -> DataFrame:
+    """How well the link model ranks friendships it has not seen."""
+    return learning.friend_link_holdout(tables.friend_lists(spark, base_dir))
+
+
+def rating_matrix_factorization_holdout(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Held-out error of the rating model on the reviews and on the change log."""
+    plain = reviews.valid_reviews(tables.reviews(spark, base_dir))
+    log = change_logs.current_reviews(spark.read.parquet(tables.table_path(base_dir, "review_log")))
+    found = [learning.rating_holdout(rows.withColumnRenamed("stars", "rating")).withColumn("source", F.lit(source))
+             for source, rows in (("reviews", plain), ("review_log", log))]
+    return found[0].unionByName(found[1]).select(
+        "source", "training_count", "held_out_count", "baseline_rmse", "rmse")
+
+
 # --- upserted tables -------------------------------------------------------
 
 
@@ -407,11 +427,11 @@ def streaming_review_counts(spark: SparkSession, base_dir: str) -> DataFrame:
     root = scratch_path(spark, "stream-review-counts")
     review_streams.run_review_counts(
         spark,
-        base_dir,
         table=f"{root}/table",
         quarantine=f"{root}/quarantine",
         checkpoint=f"{root}/checkpoint",
-        files="reviews.parquet",
+        files_per_batch=FILES_PER_BATCH,
+        **tables.stream_files(spark, base_dir, "reviews"),
     )
     return review_streams.read_review_counts(spark, f"{root}/table")
 
@@ -420,11 +440,11 @@ def streaming_location_ratings(spark: SparkSession, base_dir: str) -> DataFrame:
     root = scratch_path(spark, "stream-location-ratings")
     review_streams.run_location_ratings(
         spark,
-        base_dir,
-        tables.businesses(spark, base_dir),
+        businesses=tables.businesses(spark, base_dir),
         output=f"{root}/out",
         checkpoint=f"{root}/checkpoint",
-        files="reviews.parquet",
+        files_per_batch=FILES_PER_BATCH,
+        **tables.stream_files(spark, base_dir, "reviews"),
     )
     return spark.read.schema(review_streams.LOCATION_ROWS).parquet(f"{root}/out")
 
@@ -433,12 +453,12 @@ def streaming_top_reviewed_businesses(spark: SparkSession, base_dir: str) -> Dat
     root = scratch_path(spark, "stream-top-reviewed")
     review_streams.run_top_reviewed(
         spark,
-        base_dir,
-        tables.businesses(spark, base_dir),
+        businesses=tables.businesses(spark, base_dir),
         table=f"{root}/table",
         checkpoint=f"{root}/checkpoint",
         k=10,
-        files="reviews.parquet",
+        files_per_batch=FILES_PER_BATCH,
+        **tables.stream_files(spark, base_dir, "reviews"),
     )
     return review_streams.read_top_reviewed(spark, f"{root}/table")
 
@@ -447,10 +467,10 @@ def incremental_mutual_friend_counts(spark: SparkSession, base_dir: str) -> Data
     root = scratch_path(spark, "stream-mutual-counts")
     graph_streams.run_incremental_mutual_counts(
         spark,
-        base_dir,
         table=f"{root}/table",
         checkpoint=f"{root}/checkpoint",
-        files="friend_lists.parquet",
+        files_per_batch=FILES_PER_BATCH,
+        **tables.stream_files(spark, base_dir, "friend_lists"),
     )
     return graph_streams.read_mutual_counts(spark, f"{root}/table")
 
@@ -503,3 +523,109 @@ def ratings_in_location_report(spark: SparkSession, base_dir: str) -> DataFrame:
         path,
     )
     return spark.read.text(path)
+
+
+def _numbered_lines(spark: SparkSession, path: str) -> DataFrame:
+    """The lines of a report of a few rows, numbered from 1 in file order."""
+    lines = spark.read.text(path, wholetext=True).select(F.posexplode(F.split("value", "\n")).alias("i", "line"))
+    return lines.where("line <> ''").select((F.col("i") + 1).cast("bigint").alias("line_no"), "line")
+
+
+def top_friend_pair_profiles_report(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Write the report of the ten closest pairs and their profiles, and read its lines."""
+    path = scratch_path(spark, "top-pairs-report")
+    reports.write_top_pair_profiles(top_friend_pair_profiles(spark, base_dir), path)
+    return _numbered_lines(spark, path)
+
+
+def mutual_friend_counts_with_zero_report(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Write the ``a,b,count`` report of all friend pairs as one file and read its lines."""
+    path = scratch_path(spark, "mutual-counts-with-zero-report")
+    reports.write_mutual_counts_with_zero(mutual_friend_counts_with_zero(spark, base_dir), path)
+    return spark.read.text(path)
+
+
+def top_reviewed_businesses_report(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Write the report of the ten most-reviewed businesses and read its lines."""
+    path = scratch_path(spark, "top-businesses-report")
+    reports.write_top_reviewed(top_reviewed_businesses(spark, base_dir), path)
+    return _numbered_lines(spark, path)
+
+
+# --- from the lines of the raw text files ------------------------------------
+
+
+def _source_lines(spark: SparkSession, base_dir: str) -> DataFrame:
+    return spark.read.parquet(tables.table_path(base_dir, "source_lines"))
+
+
+def _from_text(spark: SparkSession, base_dir: str, file: str) -> DataFrame:
+    return text_files.typed_table(text_files.split_lines(_source_lines(spark, base_dir)), file)
+
+
+def load_text_files(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Every line of the text files with its fields, and why it is rejected if it is."""
+    split = text_files.split_lines(_source_lines(spark, base_dir))
+    return split.select("line_id", "file", "fields", "reason")
+
+
+def mutual_friends_from_text(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The text report of all friend pairs' mutual counts, from the adjacency text."""
+    path = scratch_path(spark, "mutual-friends-from-text")
+    counts = mutual.mutual_friend_counts(_from_text(spark, base_dir, "friends"), include_zero=True)
+    reports.write_mutual_counts_with_zero(counts, path)
+    return spark.read.text(path).withColumnRenamed("value", "line")
+
+
+def top_friend_pairs_from_text(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The text report of the ten closest pairs, from the adjacency and profile text."""
+    path = scratch_path(spark, "top-pairs-from-text")
+    top = mutual.top_friend_pair_profiles(
+        _from_text(spark, base_dir, "friends"), _from_text(spark, base_dir, "profiles")
+    )
+    reports.write_top_pair_profiles(top, path)
+    return _numbered_lines(spark, path)
+
+
+def top_businesses_from_text(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The text report of the ten most-reviewed businesses, from the review and business text."""
+    path = scratch_path(spark, "top-businesses-from-text")
+    top = reviews.top_reviewed_businesses(
+        _from_text(spark, base_dir, "reviews"), _from_text(spark, base_dir, "businesses")
+    )
+    reports.write_top_reviewed(top, path)
+    return _numbered_lines(spark, path)
+
+
+def adjacency_token_quarantine(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Unusable entries of the friend lists, from the table and from the text file."""
+    split = text_files.split_lines(_source_lines(spark, base_dir))
+    lines = split.where("file = 'friends' and reason is null").select(
+        F.get("fields", F.lit(0)).try_cast("bigint").alias("user_id"), F.get("fields", F.lit(1)).alias("friends")
+    )
+    found = [adjacency.rejected_tokens(lists).withColumn("source", F.lit(source)) for source, lists in
+             (("friend_lists", tables.friend_lists(spark, base_dir)), ("source_lines", lines))]
+    return found[0].unionByName(found[1]).select("source", "user_id", "token", "occurrences")
+
+
+def profile_rows_rejected(spark: SparkSession, base_dir: str) -> DataFrame:
+    return profiles.rejected_profiles(tables.profiles(spark, base_dir))
+
+
+# --- dated changes -------------------------------------------------------------
+
+
+def review_history(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Merge the change log into a fresh history table, then read the table back."""
+    table = scratch_path(spark, "review-history")
+    changes = spark.read.parquet(tables.table_path(base_dir, "review_log"))
+    change_logs.merge_review_changes(spark, table, changes, version=0)
+    return change_logs.read_review_history(spark, table)
+
+
+def business_rating_by_month(spark: SparkSession, base_dir: str) -> DataFrame:
+    return change_logs.business_rating_by_month(spark.read.parquet(tables.table_path(base_dir, "review_log")))
+
+
+def friendship_periods(spark: SparkSession, base_dir: str) -> DataFrame:
+    return change_logs.friendship_periods(spark.read.parquet(tables.table_path(base_dir, "friend_line_log")))

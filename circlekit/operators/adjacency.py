@@ -18,25 +18,8 @@ from circlekit.functions.cleaning import friend_tokens, is_decimal_token
 from circlekit.sources.sinks import write_table
 
 
-def spread_lines(friend_lists: DataFrame) -> DataFrame:
-    """Spread the lines over all task slots when the scan yields fewer splits.
-
-    Each line expands into one row per listed id, so parsing is the costly
-    step.  A large input already arrives in more splits than there are task
-    slots and is left alone; a small or unsplittable one (a single file) is
-    dealt round-robin over the slots first, which costs one shuffle of the
-    raw lines instead of parsing everything in one task.
-    """
-    if friend_lists.isStreaming:
-        return friend_lists
-    slots = friend_lists.sparkSession.sparkContext.defaultParallelism
-    if friend_lists.rdd.getNumPartitions() >= slots:
-        return friend_lists
-    return friend_lists.repartition(slots)
-
-
 def _tokens(friend_lists: DataFrame) -> DataFrame:
-    return spread_lines(friend_lists).select(
+    return friend_lists.select(
         "user_id", F.explode(friend_tokens(F.col("friends"))).alias("token")
     )
 
@@ -56,11 +39,15 @@ def listed_edges(friend_lists: DataFrame) -> DataFrame:
 
 
 def rejected_tokens(friend_lists: DataFrame) -> DataFrame:
-    """Non-empty tokens that are not decimal integers, set aside with their member."""
+    """Entries of members' lists that are not decimal 64-bit integers, and how often they occur.
+
+    Tokens are kept as they stand between the commas, white space included.
+    """
+    token = F.explode(F.split("friends", ",")).alias("token")
     return (
-        _tokens(friend_lists)
+        friend_lists.select("user_id", token)
         .where((F.col("token") != "") & ~is_decimal_token(F.col("token")))
-        .select("user_id", "token")
+        .groupBy("user_id", "token").agg(F.count(F.lit(1)).alias("occurrences"))
     )
 
 
@@ -77,15 +64,14 @@ def member_ids(friend_lists: DataFrame) -> DataFrame:
 def read_adjacency(friend_lists: DataFrame) -> DataFrame:
     """One clean, ascending friend set per member that has a line.
 
-    Null, empty or all-invalid lines contribute nothing, so such a member
-    gets an empty array.  ``collect_set`` aggregates partially on the map
+    Null, empty or all-invalid lines and the member's own id contribute
+    nothing; a member left without a friend gets an empty array.  ``collect_set`` aggregates partially on the map
     side, so repeated lines and ids are merged before the shuffle.
     """
     tokens = _tokens(friend_lists).select(
         "user_id",
         F.when(is_decimal_token(F.col("token")), F.col("token").try_cast("bigint")).alias("f"),
-    )
-    tokens = tokens.where(F.col("f").isNull() | (F.col("f") != F.col("user_id")))
+    ).withColumn("f", F.nullif("f", "user_id"))
     return tokens.groupBy("user_id").agg(
         F.array_sort(F.collect_set("f")).alias("friends")
     )

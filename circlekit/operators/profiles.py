@@ -28,8 +28,11 @@ def read_profiles(profiles: DataFrame) -> DataFrame:
 
 
 def rejected_profiles(profiles: DataFrame) -> DataFrame:
-    """Rows set aside by ``read_profiles`` because a required field is missing."""
-    return profiles.where(~_usable())
+    """Rows set aside by ``read_profiles``, and in ``missing`` the fields that they lack."""
+    missing = F.filter(
+        F.array(*[F.when(F.col(name).isNull(), F.lit(name)) for name in REQUIRED]), lambda n: n.isNotNull()
+    )
+    return profiles.where(~_usable()).withColumn("missing", missing)
 
 
 def profile_quarantine(profiles: DataFrame) -> DataFrame:

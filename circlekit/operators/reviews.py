@@ -28,6 +28,7 @@ from circlekit.functions.cleaning import (
     star_value,
 )
 from circlekit.operators.mutual import rank_top
+from circlekit.operators.pairs import pairs_within
 
 DEFAULT_LOCATION = "Palo Alto"
 
@@ -280,9 +281,9 @@ def reviewer_activity(reviews: DataFrame, reviewers: DataFrame) -> DataFrame:
 def top_reviewers(reviews: DataFrame, reviewers: DataFrame, k: int = 10) -> DataFrame:
     counts = valid_reviews(reviews).groupBy("user_id").agg(F.count(F.lit(1)).alias("review_count"))
     top = rank_top(counts, [F.col("review_count").desc(), F.col("user_id").asc()], k)
+    known = reviewers.join(F.broadcast(top.select("user_id")), "user_id", "left_semi")
     return (
-        F.broadcast(top)
-        .join(reviewer_names(reviewers), "user_id", "left")
+        top.join(reviewer_names(known), "user_id", "left")
         .select("rank", "user_id", "name", "review_count")
     )
 
@@ -332,11 +333,8 @@ def business_co_review_pairs(reviews: DataFrame, k: int = 100, seed_businesses:
     reach = rated.groupBy("business_id").agg(F.count(F.lit(1)).alias("reviewers"))
 
     def pair_counts(subset: DataFrame) -> DataFrame:
-        a = subset.select("user_id", F.col("business_id").alias("business_a"))
-        b = subset.select("user_id", F.col("business_id").alias("business_b"))
         return (
-            a.join(b, "user_id")
-            .where(F.col("business_a") < F.col("business_b"))
+            pairs_within(subset, "user_id", "business_id", "business_a", "business_b")
             .groupBy("business_a", "business_b")
             .agg(F.count(F.lit(1)).alias("shared_reviewers"))
         )

@@ -44,16 +44,11 @@ def write_mutual_counts_with_zero(counts: DataFrame, path: str) -> None:
 
 
 def write_top_pair_profiles(top: DataFrame, path: str) -> None:
-    ordered = top.orderBy(F.col("mutual_count").desc(), "user_a", "user_b").select(
-        "mutual_count",
-        "first_name_a",
-        "last_name_a",
-        "address_a",
-        "first_name_b",
-        "last_name_b",
-        "address_b",
-    )
-    write_delimited(ordered, path, sep="\t", single_file=True)
+    people = [f"{field}_{side}" for side in "ab" for field in ("first_name", "last_name", "address")]
+    ordered = top.orderBy(
+        F.col("mutual_count").desc(), "user_a", "user_b", F.concat_ws("\t", *people)
+    ).select("mutual_count", *people)
+    write_delimited(ordered.coalesce(1), path, sep="\t")
 
 
 def write_top_reviewed(top: DataFrame, path: str) -> None:
@@ -63,7 +58,7 @@ def write_top_reviewed(top: DataFrame, path: str) -> None:
         F.col("full_address").asc_nulls_first(),
         F.col("categories").asc_nulls_first(),
     )
-    write_delimited(ordered, path, sep=",", single_file=True)
+    write_delimited(ordered.coalesce(1), path, sep=",")
 
 
 def write_ratings(ratings: DataFrame, path: str) -> None:

@@ -120,7 +120,7 @@ SELECT user_id, stars FROM (
   SELECT DISTINCT v.user_id, v.stars, v.business_id
   FROM valid v
   LEFT SEMI JOIN businesses b
-    ON b.business_id = v.business_id AND b.full_address LIKE concat('%', :location, '%'))"""
+    ON b.business_id = v.business_id AND contains(b.full_address, :location))"""
 )
 
 

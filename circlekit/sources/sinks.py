@@ -5,12 +5,11 @@ no header, no quoting, nulls as empty fields, one file per partition unless
 a single file is asked for.
 
 Keyed tables that must be updated in place (upserts, streaming results) are
-kept as numbered snapshots ``<table>/v=<n>``.  A snapshot is written in full
-by one Spark job, and Spark's file committer leaves ``_SUCCESS`` only once
-the job commits, so readers take the highest committed snapshot and never
-see a half-written one.  Re-running step ``n`` overwrites snapshot ``n``
-with the same rows, which makes each step idempotent; a failed step leaves
-the previous snapshot as the table.
+kept as numbered snapshots ``<table>/v=<n>.<attempt>``.  A snapshot is written
+in full by one Spark job, and Spark's file committer leaves ``_SUCCESS`` only
+once the job commits, so readers take the highest committed snapshot and never
+see a half-written one.  Running step ``n`` again writes a new attempt and
+never touches a committed one; a failed step leaves the table as it was.
 """
 
 from __future__ import annotations
@@ -46,14 +45,13 @@ def write_delimited(
     """Write ``df`` as delimited text lines under ``path`` (replacing it).
 
     With ``order_by`` the lines are globally sorted: a range-partitioned sort
-    keeps part files in order, or one sorted file with ``single_file``.
+    keeps part files in order, or one sorted file with ``single_file``.  Rows
+    are computed in parallel and only then sent to the task that writes one.
     """
-    out = df
+    out = df.repartition(1) if single_file else df
     if order_by:
-        out = out.orderBy(*order_by)
+        out = out.sortWithinPartitions(*order_by) if single_file else out.orderBy(*order_by)
     lines = delimited_lines(out, sep)
-    if single_file:
-        lines = lines.coalesce(1)
     lines.write.mode("overwrite").text(path)
 
 
@@ -86,38 +84,47 @@ def path_exists(spark: SparkSession, path: str) -> bool:
     return bool(fs.exists(p))
 
 
-def committed_versions(spark: SparkSession, table: str) -> list[int]:
-    """Snapshot numbers of ``table`` whose write job committed, ascending."""
+def is_folder(spark: SparkSession, path: str) -> bool:
+    fs, p, _ = _jvm_fs(spark, path)
+    return bool(fs.exists(p) and fs.getFileStatus(p).isDirectory())
+
+
+def _attempts(spark: SparkSession, table: str, committed: bool = True) -> list[tuple[int, int]]:
+    """(version, attempt) of the snapshots below ``table``, ascending."""
     fs, root, jvm = _jvm_fs(spark, table)
     if not fs.exists(root):
         return []
     out = []
     for status in fs.listStatus(root):
-        m = re.fullmatch(r"v=(\d+)", status.getPath().getName())
-        if m and fs.exists(jvm.org.apache.hadoop.fs.Path(status.getPath(), "_SUCCESS")):
-            out.append(int(m.group(1)))
+        m = re.fullmatch(r"v=(\d+)\.(\d+)", status.getPath().getName())
+        if m and (not committed or fs.exists(jvm.org.apache.hadoop.fs.Path(status.getPath(), "_SUCCESS"))):
+            out.append((int(m.group(1)), int(m.group(2))))
     return sorted(out)
 
 
-def snapshot_path(table: str, version: int) -> str:
-    return f"{table.rstrip('/')}/v={version}"
+def snapshot_path(table: str, version: int, attempt: int = 0) -> str:
+    return f"{table.rstrip('/')}/v={version}.{attempt}"
 
 
-def latest_snapshot(spark: SparkSession, table: str, before: int | None = None) -> int | None:
-    versions = [v for v in committed_versions(spark, table) if before is None or v < before]
-    return versions[-1] if versions else None
+def latest_snapshot(
+    spark: SparkSession, table: str, before: int | None = None
+) -> tuple[int, int] | None:
+    """(version, attempt) of the newest committed snapshot, or None."""
+    found = [v for v in _attempts(spark, table) if before is None or v[0] < before]
+    return found[-1] if found else None
 
 
 def read_snapshot(
     spark: SparkSession, table: str, schema, before: int | None = None
 ) -> DataFrame:
     """The latest committed snapshot (optionally older than ``before``), or empty."""
-    v = latest_snapshot(spark, table, before)
-    if v is None:
+    found = latest_snapshot(spark, table, before)
+    if found is None:
         return spark.createDataFrame([], schema)
-    return spark.read.schema(schema).parquet(snapshot_path(table, v))
+    return spark.read.schema(schema).parquet(snapshot_path(table, *found))
 
 
 def publish_snapshot(df: DataFrame, table: str, version: int) -> None:
-    """Write snapshot ``version`` in full; re-running it rewrites the same rows."""
-    df.write.mode("overwrite").parquet(snapshot_path(table, version))
+    """Write ``df`` as a new attempt at snapshot ``version``; it counts once it commits."""
+    earlier = [a for v, a in _attempts(df.sparkSession, table, committed=False) if v == version]
+    df.write.parquet(snapshot_path(table, version, 1 + max(earlier, default=-1)))

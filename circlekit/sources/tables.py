@@ -11,6 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from circlekit.sources import schemas
+from circlekit.sources.sinks import is_folder
 
 
 def table_path(base_dir: str, name: str) -> str:
@@ -23,6 +24,18 @@ def load_table(spark: SparkSession, base_dir: str, name: str) -> DataFrame:
     return spark.read.schema(schema).parquet(table_path(base_dir, name))
 
 
+def stream_files(spark: SparkSession, base_dir: str, name: str) -> dict[str, str]:
+    """``source`` folder and ``files`` pattern that stream one raw table.
+
+    A table is a folder of part files or a single file; a stream reads folders
+    only, so a single file is picked from its parent by name.
+    """
+    path = table_path(base_dir, name)
+    if is_folder(spark, path):
+        return {"source": path, "files": "*"}
+    return {"source": base_dir, "files": path.rsplit("/", 1)[1]}
+
+
 def friend_lists(spark: SparkSession, base_dir: str) -> DataFrame:
     return load_table(spark, base_dir, "friend_lists")
 

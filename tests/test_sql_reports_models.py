@@ -5,7 +5,6 @@ from __future__ import annotations
 import glob
 import os
 
-from pyspark.ml.functions import vector_to_array
 from pyspark.sql import functions as F
 
 from circlekit import jobs
@@ -75,31 +74,24 @@ def test_delimited_writer_keeps_values(spark, workdir):
     assert [r.value for r in spark.read.text(f"{workdir}/d").collect()] == ['b2\t"Annex" 2 Oak\t\t01001']
 
 
-def test_rating_factors_beat_the_global_mean(spark, small_dir):
-    data_root = os.path.dirname(small_dir)
-    rv = tables.reviews(spark, f"{data_root}/sf0.01")
-    ratings = learning.rating_table(rv)
-    held = F.abs(F.xxhash64("user_id", "business_id")) % 10 == 0
-    train, test = ratings.where(~held), ratings.where(held)
-    model, users, items = learning.fit_rating_factors(train, rank=8, max_iter=10)
-    pred = learning.predict_ratings(model, users, items, test).join(test, ["user_id", "business_id"])
-    mean = train.agg(F.avg("rating")).first()[0]
-    err = pred.agg(
-        F.sqrt(F.avg((F.col("prediction") - F.col("rating")) ** 2)).alias("model"),
-        F.sqrt(F.avg((F.lit(mean) - F.col("rating")) ** 2)).alias("mean"),
-    ).first()
-    assert err.model < err.mean * 1.05
+def test_rating_model_finds_planted_tastes(spark):
+    # Made-up ratings: odd reviewers like odd businesses, even ones even businesses.
+    rows = [(f"u{u}", f"b{b}", 5.0 if u % 2 == b % 2 else 2.0) for u in range(60) for b in range(40) if (u * b + u) % 3]
+    result = learning.rating_holdout(spark.createDataFrame(rows, "user_id string, business_id string, rating double"))
+    row = result.first()
+    assert row.training_count + row.held_out_count == len(rows)
+    assert row.rmse < 0.5 * row.baseline_rmse
 
 
-def test_link_model_ranks_held_out_friendships(spark, small_dir):
-    fl = tables.friend_lists(spark, small_dir)
-    model, rows = learning.friend_link_model(fl)
-    scored = model.transform(rows).select("label", vector_to_array("probability")[1].alias("p"))
-    pos = [r.p for r in scored.where("label = 1").collect()]
-    neg = [r.p for r in scored.where("label = 0").collect()]
-    assert pos and neg
-    wins = sum(1 for a in pos for b in neg if a > b) + 0.5 * sum(1 for a in pos for b in neg if a == b)
-    assert wins / (len(pos) * len(neg)) > 0.7
+def test_rating_model_is_no_worse_than_the_mean(spark, small_dir):
+    for row in jobs.rating_matrix_factorization_holdout(spark, small_dir).collect():
+        assert row.rmse <= row.baseline_rmse * (1.02 if row.source == "reviews" else 0.8)
+
+
+def test_link_model_ranks_unseen_friendships(spark, small_dir):
+    row = jobs.friend_link_prediction_holdout(spark, small_dir).first()
+    assert row.positive_pairs and row.negative_pairs
+    assert row.auc >= row.baseline_auc - 0.02 and row.auc > 0.6
 
 
 def _plan(df) -> str:

@@ -9,6 +9,7 @@ from __future__ import annotations
 
 import os
 
+import pytest
 from pyspark.sql import functions as F
 
 from circlekit.operators import directory, mutual, reviews
@@ -142,7 +143,12 @@ def test_failed_merge_leaves_table(spark, workdir):
     first = spark.createDataFrame([("b1", "1 Elm St", "List(Food)")], schemas.BUSINESSES)
     directory.merge_directory_batch(spark, table, first, 0)
     os.makedirs(sinks.snapshot_path(table, 1))  # an aborted write leaves no _SUCCESS
-    assert sinks.latest_snapshot(spark, table) == 0
+    assert sinks.latest_snapshot(spark, table) == (0, 0)
+    directory.merge_directory_batch(spark, table, first, 1)
+    broken = first.withColumn("full_address", F.raise_error(F.lit("made-up failure")).cast("string"))
+    with pytest.raises(Exception, match="made-up failure"):
+        directory.merge_directory_batch(spark, table, broken, 1)
+    assert sinks.latest_snapshot(spark, table) == (1, 1)
     assert directory.read_directory(spark, table).count() == 1
 
 
