@@ -41,7 +41,9 @@ def listed_edges(friend_lists: DataFrame) -> DataFrame:
 def rejected_tokens(friend_lists: DataFrame) -> DataFrame:
     """Entries of members' lists that are not decimal 64-bit integers, and how often they occur.
 
-    Tokens are kept as they stand between the commas, white space included.
+    Tokens are judged as they stand between the commas.  One with white space
+    around its digits is listed too, so that it can be repaired at the source,
+    although :func:`read_adjacency` understands it.
     """
     token = F.explode(F.split("friends", ",")).alias("token")
     return (

@@ -78,7 +78,7 @@ def test_lines_split_and_repeated_change_nothing(spark):
 def test_bad_tokens_are_set_aside(spark):
     g = lines(spark, [(1, "2,x9,3"), (2, "1, 3 "), (3, "1,2,99999999999999999999")])
     assert as_set(adjacency.rejected_tokens(g), "user_id", "token") == {
-        (1, "x9"), (3, "99999999999999999999")
+        (1, "x9"), (2, " 3 "), (3, "99999999999999999999")
     }
     assert as_set(adjacency.friend_edges(g), "user_id", "friend_id") == {
         (1, 2), (1, 3), (2, 1), (2, 3), (3, 1), (3, 2)
