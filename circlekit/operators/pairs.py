@@ -14,12 +14,19 @@ def pairs_within(rows: DataFrame, group: str, item: str, a: str, b: str, block:
     its pairs are spread over many tasks and none holds more than two blocks.
     """
     sizes = rows.groupBy(group).agg(F.ceil(F.count(F.lit(1)) / block).cast("int").alias("blocks"))
+    own, met = F.pmod(F.xxhash64(item), "blocks").cast("int"), F.sequence(F.lit(0), F.col("blocks") - 1)
     dealt = rows.join(sizes, group).select(
-        F.col(group).alias("__group"), F.col(item).alias("__item"),
-        F.pmod(F.xxhash64(item), "blocks").cast("int").alias("own"),
-        F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)).alias("met"),
+        F.col(group).alias("shared_group"), F.col(item).alias("item"), own.alias("own"), F.explode(met).alias("met")
+    )
+    # Both sides of the join are dealt alike, so Spark shuffles them once.  The
+    # number of partitions is stated because adaptive execution would merge them
+    # by their size, which says little about the number of pairs.
+    tasks = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    side = lambda name, block: dealt.select(
+        "shared_group", F.least("own", "met").alias("low"), F.greatest("own", "met").alias("high"),
+        F.col("own").alias(block), F.col("item").alias(name)).repartition(tasks, "shared_group", "low", "high")
+    return (
+        side(a, "block_a").join(side(b, "block_b"), ["shared_group", "low", "high"])
+        .where((F.col(a) < F.col(b)) & ((F.col("low") == F.col("high")) | (F.col("block_a") != F.col("block_b"))))
+        .select("shared_group", a, b)
     )
-    left = dealt.select("__group", F.col("own").alias("i"), F.col("met").alias("j"), F.col("__item").alias(a))
-    right = dealt.select("__group", F.col("met").alias("i"), F.col("own").alias("j"), F.col("__item").alias(b))
-    return left.join(right, ["__group", "i", "j"]).where(F.col(a) < F.col(b)).select(
-        F.col("__group").alias("shared_group"), a, b)
