@@ -285,6 +285,10 @@ def business_co_review_pairs(spark: SparkSession, base_dir: str) -> DataFrame:
     return reviews.business_co_review_pairs(tables.reviews(spark, base_dir), k=100)
 
 
+def business_recommendations(spark: SparkSession, base_dir: str) -> DataFrame:
+    return reviews.business_recommendations(tables.reviews(spark, base_dir), k=10)
+
+
 def duplicate_reviews(spark: SparkSession, base_dir: str) -> DataFrame:
     return quality.duplicate_reviews(tables.reviews(spark, base_dir))
 

@@ -68,51 +68,31 @@ def conflicting_business_rows(businesses: DataFrame) -> DataFrame:
 def review_data_quality_summary(
     reviews: DataFrame, businesses: DataFrame, reviewers: DataFrame
 ) -> DataFrame:
-    """One row per check with its count; every check is present, zeros included."""
+    """One row per check with its count; every check is present, zeros included.
+
+    Reviews are first reduced to distinct rows with their number of copies, and
+    all checks that need no directory are sums over those.
+    """
     reason = review_reason(F.col("user_id"), F.col("business_id"), F.col("stars"))
-    checks = ["total"] + REVIEW_REASONS + ["valid"]
-    by_reason = reviews.select(reason.alias("r")).agg(
-        F.count(F.lit(1)).alias("total"),
-        *[F.count(F.when(F.col("r") == name, 1)).alias(name) for name in REVIEW_REASONS],
-        F.count(F.when(F.col("r").isNull(), 1)).alias("valid"),
-    )
-    stacked = by_reason.select(
-        F.explode(
-            F.array(*[F.struct(F.lit(c).alias("check"), F.col(c).alias("row_count")) for c in checks])
-        ).alias("x")
-    ).select("x.*")
-
-    repeats = _exact_repeats(reviews)
-
-    conflicting = (
-        reviews.select("review_id", "user_id", "business_id", "stars")
-        .distinct()
-        .groupBy("review_id")
-        .agg(F.count(F.lit(1)).alias("n"))
-        .where(F.col("n") >= 2)
-        .agg(F.count(F.lit(1)).alias("row_count"))
-        .select(F.lit("conflicting_review_id").alias("check"), "row_count")
+    copies = F.col("copies")
+    distinct = reviews.groupBy("review_id", "user_id", "business_id", "stars").agg(F.count(F.lit(1)).alias("copies"))
+    per_id = distinct.withColumn("reason", reason).groupBy("review_id").agg(
+        F.sum(copies).alias("total"),
+        *[F.sum(F.when(F.col("reason") == name, copies)).alias(name) for name in REVIEW_REASONS],
+        F.sum(F.when(F.col("reason").isNull(), copies)).alias("valid"),
+        F.sum(copies - 1).alias("exact_repeat"),
+        (F.count(F.lit(1)) >= 2).cast("int").alias("conflicting_review_id"),
     )
+    checks = ["total", *REVIEW_REASONS, "valid", "exact_repeat", "conflicting_review_id"]
+    sums = per_id.agg(*[F.coalesce(F.sum(c), F.lit(0)).cast("bigint").alias(c) for c in checks])
+    rows = F.array(*[F.struct(F.lit(c).alias("check"), F.col(c).alias("row_count")) for c in checks])
     # Valid rows are first reduced to one count per id, then anti-joined.
-    unknown_business = (
-        orphan_reviews(reviews, businesses)
-        .agg(F.coalesce(F.sum("review_count"), F.lit(0)).cast("bigint").alias("row_count"))
-        .select(F.lit("unknown_business").alias("check"), "row_count")
-    )
-    unknown_reviewer = (
-        unknown_reviewer_reviews(reviews, reviewers)
-        .agg(F.coalesce(F.sum("review_count"), F.lit(0)).cast("bigint").alias("row_count"))
-        .select(F.lit("unknown_reviewer").alias("check"), "row_count")
-    )
-    parts = [stacked, repeats, conflicting, unknown_business, unknown_reviewer]
-    return reduce(DataFrame.unionByName, parts)
-
-
-def _exact_repeats(reviews: DataFrame) -> DataFrame:
-    """Rows beyond the first copy of identical rows: per distinct row, count - 1."""
-    return (
-        reviews.groupBy("review_id", "user_id", "business_id", "stars")
-        .agg(F.count(F.lit(1)).alias("n"))
-        .agg(F.coalesce(F.sum(F.col("n") - 1), F.lit(0)).cast("bigint").alias("row_count"))
-        .select(F.lit("exact_repeat").alias("check"), "row_count")
-    )
+    unmatched = {
+        "unknown_business": orphan_reviews(reviews, businesses),
+        "unknown_reviewer": unknown_reviewer_reviews(reviews, reviewers),
+    }
+    return reduce(DataFrame.unionByName, [sums.select(F.inline(rows))] + [
+        counts.agg(F.coalesce(F.sum("review_count"), F.lit(0)).cast("bigint").alias("row_count"))
+        .select(F.lit(check).alias("check"), "row_count")
+        for check, counts in unmatched.items()
+    ])

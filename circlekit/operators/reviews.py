@@ -17,7 +17,7 @@ Conventions shared by every job:
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from circlekit.functions.cleaning import (
@@ -358,3 +358,55 @@ def business_co_review_pairs(reviews: DataFrame, k: int = 100, seed_businesses:
     pruned = rated.join(eligible, "business_id", "left_semi")
     ranked = rank_top(pair_counts(pruned).where(F.col("shared_reviewers") >= threshold), order, k)
     return ranked.select("rank", "business_a", "business_b", "shared_reviewers")
+
+
+def business_recommendations(
+    reviews: DataFrame, k: int = 10, liked_from: float = 4.0, fans_per_task: int = 20_000
+) -> DataFrame:
+    """Up to k unrated businesses for each reviewer, and the liked one that led to each.
+
+    Two businesses are as similar as the Jaccard similarity of the sets of
+    reviewers who like them; a business scores its greatest similarity to one
+    that the reviewer likes.
+
+    Of the businesses similar to a liked one, a reviewer with r rated
+    businesses needs only the first k + r: at most r of those are rated, so k
+    unrated ones come before any later business.  That bound is exact and keeps
+    the join from listing every similar business for every fan.  Fans of a
+    popular business are dealt over several keys.
+    """
+    rated = valid_reviews(reviews).groupBy("user_id", "business_id").agg(
+        (F.max("stars") >= liked_from).alias("liked"))
+    likes = rated.where("liked").select("user_id", "business_id")
+    fans = likes.groupBy("business_id").agg(F.count(F.lit(1)).alias("fans"))
+    shared = pairs_within(likes, "user_id", "business_id", "a", "b").groupBy("a", "b").agg(
+        F.count(F.lit(1)).alias("both"))
+    similar = (
+        shared.join(fans.select(F.col("business_id").alias("a"), F.col("fans").alias("fans_a")), "a")
+        .join(fans.select(F.col("business_id").alias("b"), F.col("fans").alias("fans_b")), "b")
+        .withColumn("score", F.col("both") / (F.col("fans_a") + F.col("fans_b") - F.col("both")))
+        .select("score", F.explode(F.array(
+            F.struct(F.col("a").alias("liked_id"), F.col("b").alias("business_id"), F.col("fans_a").alias("fans")),
+            F.struct(F.col("b").alias("liked_id"), F.col("a").alias("business_id"), F.col("fans_b").alias("fans")),
+        )).alias("way")).select("score", "way.*")
+    )
+    order = [F.col("score").desc(), F.col("business_id")]
+    parts = F.ceil(F.col("fans") / fans_per_task).cast("int")
+    nearest = (
+        similar.withColumn("place", F.row_number().over(Window.partitionBy("liked_id").orderBy(*order)))
+        .withColumn("part", F.explode(F.sequence(F.lit(0), parts - 1))).drop("fans")
+    )
+    reach = rated.groupBy("user_id").agg((F.count(F.lit(1)) + k).alias("reach"))
+    wanted = likes.join(fans, "business_id").join(reach, "user_id").select(
+        "user_id", F.col("business_id").alias("liked_id"), "reach",
+        F.pmod(F.xxhash64("user_id"), parts).cast("int").alias("part"))
+    best = (
+        wanted.join(nearest, ["liked_id", "part"]).where("place <= reach")
+        .groupBy("user_id", "business_id").agg(F.min(F.struct((-F.col("score")).alias("minus_score"), "liked_id")).alias("best"))
+        .join(rated, ["user_id", "business_id"], "left_anti")
+        .select("user_id", "business_id", (-F.col("best.minus_score")).alias("score"),
+                F.col("best.liked_id").alias("because_business_id"))
+    )
+    rank = F.row_number().over(Window.partitionBy("user_id").orderBy(*order)).cast("bigint")
+    return best.withColumn("rank", rank).where(F.col("rank") <= k).select(
+        "user_id", "rank", "business_id", "score", "because_business_id")

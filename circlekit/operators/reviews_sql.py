@@ -287,3 +287,28 @@ ORDER BY shared_reviewers DESC, business_a, business_b
 LIMIT 100
 """
 )
+
+BUSINESS_RECOMMENDATIONS = _with(
+    """
+, rated AS (SELECT user_id, business_id, max(stars) >= 4 AS liked FROM vr GROUP BY 1, 2),
+  likes AS (SELECT user_id, business_id FROM rated WHERE liked),
+  fans AS (SELECT business_id, count(*) AS n FROM likes GROUP BY 1),
+  shared AS (
+  SELECT a.business_id AS liked_id, b.business_id, count(*) AS n
+  FROM likes a JOIN likes b ON a.user_id = b.user_id AND a.business_id <> b.business_id
+  GROUP BY 1, 2
+), similar_ids AS (
+  SELECT s.liked_id, s.business_id, s.n / (a.n + b.n - s.n) AS score
+  FROM shared s JOIN fans a ON a.business_id = s.liked_id JOIN fans b ON b.business_id = s.business_id
+), candidates AS (
+  SELECT l.user_id, s.business_id, s.score, s.liked_id,
+         row_number() OVER (PARTITION BY l.user_id, s.business_id ORDER BY s.score DESC, s.liked_id) AS place
+  FROM likes l JOIN similar_ids s ON s.liked_id = l.business_id
+  WHERE NOT EXISTS (SELECT 1 FROM rated r WHERE r.user_id = l.user_id AND r.business_id = s.business_id)
+), ranked AS (
+  SELECT *, row_number() OVER (PARTITION BY user_id ORDER BY score DESC, business_id) AS rank
+  FROM candidates WHERE place = 1
+)
+SELECT user_id, rank, business_id, score, liked_id AS because_business_id FROM ranked WHERE rank <= 10
+"""
+)
