@@ -467,6 +467,18 @@ def streaming_top_reviewed_businesses(spark: SparkSession, base_dir: str) -> Dat
     return review_streams.read_top_reviewed(spark, f"{root}/table")
 
 
+def streaming_business_ratings(spark: SparkSession, base_dir: str) -> DataFrame:
+    root = scratch_path(spark, "stream-business-ratings")
+    review_streams.run_business_ratings(
+        spark,
+        table=f"{root}/table",
+        checkpoint=f"{root}/checkpoint",
+        files_per_batch=FILES_PER_BATCH,
+        **tables.stream_files(spark, base_dir, "review_log"),
+    )
+    return review_streams.read_business_ratings(spark, f"{root}/table")
+
+
 def incremental_mutual_friend_counts(spark: SparkSession, base_dir: str) -> DataFrame:
     root = scratch_path(spark, "stream-mutual-counts")
     graph_streams.run_incremental_mutual_counts(

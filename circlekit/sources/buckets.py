@@ -1,0 +1,96 @@
+"""Tables that change batch by batch, kept in buckets by a hash of their key.
+
+A batch reads and rewrites only the buckets that its own keys fall into.
+
+* A *keyed table* is a series of committed versions, like the snapshots in
+  :mod:`circlekit.sources.sinks`, but each version holds only the buckets that
+  changed; the newest copy of a bucket counts.  Every ``FULL_EVERY``-th version
+  holds all buckets, so readers need not look at older ones.
+* A *log* only grows.  Rows are marked with the batch that brought them, and a
+  batch that runs again ignores what it wrote before.
+
+Batches are numbered from 0.  Neither kind ever changes a file once written.
+"""
+
+from __future__ import annotations
+
+from collections.abc import Callable
+
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from circlekit.sources import sinks
+
+BUCKETS = 256
+FULL_EVERY = 64
+
+
+def bucket(*key: str) -> Column:
+    return F.pmod(F.xxhash64(*key), F.lit(BUCKETS)).cast("int")
+
+
+def buckets_of(rows: DataFrame, *key: str) -> set[int]:
+    """The buckets that ``rows`` fall into: at most ``BUCKETS`` numbers."""
+    return {r[0] for r in rows.select(bucket(*key)).distinct().collect()}
+
+
+def _folders(spark: SparkSession, path: str) -> dict[int, str]:
+    names = [name for name in sinks.subfolders(spark, path) if name.startswith("bucket=")]
+    return {int(name.removeprefix("bucket=")): f"{path}/{name}" for name in names}
+
+
+def current_buckets(spark: SparkSession, table: str, before: int | None = None) -> dict[int, str]:
+    """Where the newest committed copy of each bucket lies."""
+    found: dict[int, str] = {}
+    seen = set()
+    for version, attempt in reversed(sinks.attempts(spark, table, committed=False)):
+        path = sinks.snapshot_path(table, version, attempt)
+        late = before is not None and version >= before
+        if late or version in seen or not sinks.path_exists(spark, f"{path}/_SUCCESS"):
+            continue
+        seen.add(version)
+        found = _folders(spark, path) | found
+        if version % FULL_EVERY == 0:
+            break
+    return found
+
+
+def read_rows(
+    spark: SparkSession, table: str, schema, before: int | None = None, only: set[int] | None = None
+) -> DataFrame:
+    """Rows of a keyed table, of all its buckets or of ``only`` some."""
+    paths = [p for b, p in current_buckets(spark, table, before).items() if only is None or b in only]
+    return spark.read.schema(schema).parquet(*paths) if paths else spark.createDataFrame([], schema)
+
+
+def merge_rows(
+    changes: DataFrame, table: str, schema, version: int, key: list[str],
+    merge: Callable[[DataFrame], DataFrame],
+) -> None:
+    """Publish ``version`` of a keyed table.
+
+    ``merge`` gets the rows now in the buckets of ``changes`` and returns what
+    they shall hold.  It must keep a row for every key, since a bucket left
+    without rows would show its older copy.
+    """
+    spark = changes.sparkSession
+    touched = None if version % FULL_EVERY == 0 else buckets_of(changes, *key)
+    merged = merge(read_rows(spark, table, schema, before=version, only=touched))
+    merged.withColumn("bucket", bucket(*key)).repartition("bucket").write.partitionBy("bucket").parquet(
+        sinks.next_attempt(spark, table, version))
+
+
+def append_log(rows: DataFrame, path: str, batch: int, *key: str) -> None:
+    """Add the rows that ``batch`` brought to a log."""
+    marked = rows.withColumn("bucket", bucket(*key)).withColumn("batch", F.lit(batch).cast("bigint"))
+    marked.repartition("bucket").write.mode("append").partitionBy("bucket", "batch").parquet(path)
+
+
+def read_log(spark: SparkSession, path: str, schema, before: int, only: set[int]) -> DataFrame:
+    """Rows that earlier batches brought to the buckets ``only`` of a log."""
+    paths = [p for b, p in _folders(spark, path).items() if b in only]
+    if not paths:
+        return spark.createDataFrame([], schema)
+    logged = spark.read.schema(schema).option("basePath", path).parquet(*paths)
+    # The partition columns come from the folders' names.
+    return logged.where(F.col("batch") < before).select([field.name for field in schema])

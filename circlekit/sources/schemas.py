@@ -1,12 +1,19 @@
-"""Declared schemas of the five raw tables.  Nothing is ever inferred.
+"""Declared schemas of the raw tables and of the review log.  Nothing is ever inferred.
 
-Values arrive as the source files hold them, so star ratings are text and
-only member ids are numbers.
+Values of the five raw tables arrive as the source files hold them, so star
+ratings are text and only member ids are numbers.
 """
 
 from __future__ import annotations
 
-from pyspark.sql.types import LongType, StringType, StructField, StructType
+from pyspark.sql.types import (
+    DoubleType,
+    LongType,
+    StringType,
+    StructField,
+    StructType,
+    TimestampType,
+)
 
 FRIEND_LISTS = StructType(
     [
@@ -57,6 +64,18 @@ REVIEWERS = StructType(
     ]
 )
 
+#: Ratings as they were written, altered and (without stars) withdrawn.
+REVIEW_LOG = StructType(
+    [
+        StructField("change_id", LongType(), True),
+        StructField("changed_at", TimestampType(), True),
+        StructField("review_id", StringType(), True),
+        StructField("user_id", StringType(), True),
+        StructField("business_id", StringType(), True),
+        StructField("stars", DoubleType(), True),
+    ]
+)
+
 TABLES = {
     "friend_lists": FRIEND_LISTS,
     "profiles": PROFILES,

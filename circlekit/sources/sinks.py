@@ -89,17 +89,17 @@ def is_folder(spark: SparkSession, path: str) -> bool:
     return bool(fs.exists(p) and fs.getFileStatus(p).isDirectory())
 
 
-def _attempts(spark: SparkSession, table: str, committed: bool = True) -> list[tuple[int, int]]:
+def subfolders(spark: SparkSession, path: str) -> list[str]:
+    """Names of what lies in a folder; none if it does not exist."""
+    fs, root, _ = _jvm_fs(spark, path)
+    return [status.getPath().getName() for status in fs.listStatus(root)] if fs.exists(root) else []
+
+
+def attempts(spark: SparkSession, table: str, committed: bool = True) -> list[tuple[int, int]]:
     """(version, attempt) of the snapshots below ``table``, ascending."""
-    fs, root, jvm = _jvm_fs(spark, table)
-    if not fs.exists(root):
-        return []
-    out = []
-    for status in fs.listStatus(root):
-        m = re.fullmatch(r"v=(\d+)\.(\d+)", status.getPath().getName())
-        if m and (not committed or fs.exists(jvm.org.apache.hadoop.fs.Path(status.getPath(), "_SUCCESS"))):
-            out.append((int(m.group(1)), int(m.group(2))))
-    return sorted(out)
+    named = [re.fullmatch(r"v=(\d+)\.(\d+)", name) for name in subfolders(spark, table)]
+    found = sorted((int(m.group(1)), int(m.group(2))) for m in named if m)
+    return [v for v in found if not committed or path_exists(spark, f"{snapshot_path(table, *v)}/_SUCCESS")]
 
 
 def snapshot_path(table: str, version: int, attempt: int = 0) -> str:
@@ -110,7 +110,7 @@ def latest_snapshot(
     spark: SparkSession, table: str, before: int | None = None
 ) -> tuple[int, int] | None:
     """(version, attempt) of the newest committed snapshot, or None."""
-    found = [v for v in _attempts(spark, table) if before is None or v[0] < before]
+    found = [v for v in attempts(spark, table) if before is None or v[0] < before]
     return found[-1] if found else None
 
 
@@ -124,7 +124,12 @@ def read_snapshot(
     return spark.read.schema(schema).parquet(snapshot_path(table, *found))
 
 
+def next_attempt(spark: SparkSession, table: str, version: int) -> str:
+    """Unused folder for a new attempt at snapshot ``version``."""
+    earlier = [a for v, a in attempts(spark, table, committed=False) if v == version]
+    return snapshot_path(table, version, 1 + max(earlier, default=-1))
+
+
 def publish_snapshot(df: DataFrame, table: str, version: int) -> None:
     """Write ``df`` as a new attempt at snapshot ``version``; it counts once it commits."""
-    earlier = [a for v, a in _attempts(df.sparkSession, table, committed=False) if v == version]
-    df.write.parquet(snapshot_path(table, version, 1 + max(earlier, default=-1)))
+    df.write.parquet(next_attempt(df.sparkSession, table, version))

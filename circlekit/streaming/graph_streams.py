@@ -2,17 +2,16 @@
 
 Lines arrive as Parquet files; each micro-batch (``foreachBatch``):
 
-1. stores its cleaned listings under ``edges/batch=<id>`` (replays overwrite);
-2. finds the members whose listed sets actually grew (listings not stored by
-   an earlier batch);
-3. recomputes, against all listings so far, the counts of just the friend
-   pairs that touch such a member -- only those counts can have changed,
-   including pairs that the batch completed;
-4. publishes the result table, keyed by (user_a, user_b), as a new snapshot
-   in which those pairs replace their old rows.
-
-A repeated line adds no new listing, so it changes nothing; a batch replayed
-after a restart rewrites the same files and the same snapshot.
+1. finds the listings that no earlier batch stored, and stores them;
+2. takes the members whose listed sets thereby grew, and their confirmed
+   friends: only these pairs' counts can have changed, including pairs that the
+   batch completed;
+3. counts those pairs anew from the full lists of both members;
+4. puts the counts into the result table, keyed by (user_a, user_b).
+
+Listings and results are kept in buckets, and a batch reads only those of the
+members concerned.  A repeated line adds no new listing, so it changes nothing;
+a batch replayed after a restart gives the same result.
 """
 
 from __future__ import annotations
@@ -23,13 +22,12 @@ from pyspark.sql.types import LongType, StructField, StructType
 
 from circlekit.operators import adjacency
 from circlekit.operators.mutual import common_neighbor_counts
-from circlekit.sources import schemas, sinks
+from circlekit.sources import buckets, schemas
 
 EDGES = StructType(
     [
         StructField("user_id", LongType()),
         StructField("friend_id", LongType()),
-        StructField("batch", LongType()),
     ]
 )
 COUNTS = StructType(
@@ -56,37 +54,29 @@ def adjacency_stream(
 
 def _mutual_batch(batch: DataFrame, batch_id: int, table: str) -> None:
     spark = batch.sparkSession
-    edges_path = f"{table}/edges"
-    earlier = (
-        spark.read.schema(EDGES).parquet(edges_path).where(F.col("batch") < batch_id)
-        .select("user_id", "friend_id")
-        if sinks.path_exists(spark, edges_path)
-        else spark.createDataFrame([], EDGES).select("user_id", "friend_id")
-    )
-    fresh = adjacency.friend_edges(batch).join(earlier, ["user_id", "friend_id"], "left_anti")
-    fresh.write.mode("overwrite").parquet(f"{edges_path}/batch={batch_id}")
-    fresh = spark.read.parquet(f"{edges_path}/batch={batch_id}")
-    everything = earlier.unionByName(fresh)
+    path = f"{table}/edges"
+    arrived = adjacency.friend_edges(batch)
+    own = buckets.buckets_of(arrived, "user_id")
+    earlier = buckets.read_log(spark, path, EDGES, before=batch_id, only=own)
+    fresh = arrived.join(earlier, ["user_id", "friend_id"], "left_anti").persist()
+    buckets.append_log(fresh, path, batch_id, "user_id")
 
     grown = fresh.select("user_id").distinct()
-    pairs = (
-        everything.groupBy(
-            F.least("user_id", "friend_id").alias("user_a"),
-            F.greatest("user_id", "friend_id").alias("user_b"),
-        )
-        .agg(F.count(F.lit(1)).alias("sides"))
-        .where(F.col("sides") == 2)
-        .select("user_a", "user_b")
-    )
-    touched = pairs.join(
-        grown.withColumnRenamed("user_id", "user_a"), "user_a", "left_semi"
-    ).unionByName(pairs.join(grown.withColumnRenamed("user_id", "user_b"), "user_b", "left_semi"))
-    touched = touched.distinct()
-    recomputed = common_neighbor_counts(touched, everything)
+    listed = earlier.join(grown, "user_id", "left_semi").unionByName(fresh)
+    theirs = buckets.buckets_of(listed, "friend_id")
+    lists = buckets.read_log(spark, path, EDGES, before=batch_id, only=own | theirs).unionByName(fresh)
+    back = lists.select(F.col("user_id").alias("friend_id"), F.col("friend_id").alias("user_id"))
+    touched = listed.join(back, ["user_id", "friend_id"], "left_semi").select(
+        F.least("user_id", "friend_id").alias("user_a"), F.greatest("user_id", "friend_id").alias("user_b")
+    ).distinct().persist()
+    recomputed = common_neighbor_counts(touched, lists)
+
+    def replace(current: DataFrame) -> DataFrame:
+        return current.join(touched, ["user_a", "user_b"], "left_anti").unionByName(recomputed)
 
-    current = sinks.read_snapshot(spark, f"{table}/counts", COUNTS, before=batch_id)
-    merged = current.join(touched, ["user_a", "user_b"], "left_anti").unionByName(recomputed)
-    sinks.publish_snapshot(merged, f"{table}/counts", batch_id)
+    buckets.merge_rows(touched, f"{table}/counts", COUNTS, batch_id, ["user_a", "user_b"], replace)
+    touched.unpersist()
+    fresh.unpersist()
 
 
 def run_incremental_mutual_counts(
@@ -109,4 +99,4 @@ def run_incremental_mutual_counts(
 
 
 def read_mutual_counts(spark: SparkSession, table: str) -> DataFrame:
-    return sinks.read_snapshot(spark, f"{table}/counts", COUNTS)
+    return buckets.read_rows(spark, f"{table}/counts", COUNTS)

@@ -8,10 +8,11 @@ an unfinished micro-batch with the same batch id and the same rows.
 * ``location_ratings`` is a stream-static semi-join followed by a streaming
   ``dropDuplicates``; Spark's state store remembers the triples already
   emitted and the file sink's commit log makes each output file appear once.
-* ``review_counts`` and ``top_reviewed`` use ``foreachBatch``: each batch
-  writes outputs named by its batch id and publishes a new snapshot of the
-  keyed table, so replaying a batch rewrites the same files instead of
-  adding to them.
+* ``review_counts``, ``top_reviewed`` and ``business_ratings`` use
+  ``foreachBatch``: what a batch writes is numbered by its batch id and builds
+  on what earlier batches wrote, so a replayed batch gives the same result.
+  Their tables are kept in buckets, and a batch reads and rewrites only those
+  that its own keys fall into.
 """
 
 from __future__ import annotations
@@ -27,7 +28,7 @@ from circlekit.operators.reviews import (
     read_businesses,
     valid_reviews,
 )
-from circlekit.sources import schemas, sinks
+from circlekit.sources import buckets, schemas, sinks
 
 COUNTS = StructType(
     [
@@ -40,7 +41,6 @@ SEEN_PAIRS = StructType(
     [
         StructField("business_id", StringType()),
         StructField("user_id", StringType()),
-        StructField("batch", LongType()),
     ]
 )
 LOCATION_ROWS = StructType(
@@ -50,21 +50,26 @@ LOCATION_ROWS = StructType(
         StructField("stars", DoubleType()),
     ]
 )
-RATED = StructType(
+TOP = StructType(
     [
         StructField("business_id", StringType()),
+        StructField("full_address", StringType()),
+        StructField("categories", StringType()),
         StructField("number_rated", LongType()),
     ]
 )
+REVIEW_STATES = "review_id string, changed_at timestamp, change_id bigint, business_id string, stars double"
+RATINGS = "business_id string, review_count bigint, total_stars double"
 
 
 def review_stream(
-    spark: SparkSession, source: str, files: str = "*", files_per_batch: int = 1
+    spark: SparkSession, source: str, files: str = "*", files_per_batch: int = 1,
+    schema: StructType = schemas.REVIEWS,
 ) -> DataFrame:
     """Raw review rows as an unbounded stream over the Parquet files in folder
     ``source`` whose names match the glob ``files``."""
     return (
-        spark.readStream.schema(schemas.REVIEWS)
+        spark.readStream.schema(schema)
         .option("maxFilesPerTrigger", files_per_batch)
         .option("pathGlobFilter", files)
         .parquet(source)
@@ -124,16 +129,10 @@ def _count_batch(batch: DataFrame, batch_id: int, table: str, quarantine: str) -
 
     valid = valid_reviews(batch)
     pairs = valid.select("business_id", "user_id").distinct()
-    seen_path = f"{table}/seen_pairs"
-    # Pairs stored by earlier batches only: a replayed batch ignores its own.
-    seen = (
-        spark.read.schema(SEEN_PAIRS).parquet(seen_path).where(F.col("batch") < batch_id)
-        if sinks.path_exists(spark, seen_path)
-        else spark.createDataFrame([], SEEN_PAIRS)
-    )
-    fresh = pairs.join(seen.select("business_id", "user_id"), ["business_id", "user_id"], "left_anti")
-    fresh.write.mode("overwrite").parquet(f"{seen_path}/batch={batch_id}")
-    fresh = spark.read.parquet(f"{seen_path}/batch={batch_id}")
+    touched = buckets.buckets_of(valid, "business_id")
+    seen = buckets.read_log(spark, f"{table}/seen_pairs", SEEN_PAIRS, before=batch_id, only=touched)
+    fresh = pairs.join(seen, ["business_id", "user_id"], "left_anti").persist()
+    buckets.append_log(fresh, f"{table}/seen_pairs", batch_id, "business_id")
     delta = (
         valid.select("business_id", F.lit(1).alias("r"), F.lit(0).alias("u"))
         .unionByName(fresh.select("business_id", F.lit(0).alias("r"), F.lit(1).alias("u")))
@@ -141,15 +140,13 @@ def _count_batch(batch: DataFrame, batch_id: int, table: str, quarantine: str) -
         .agg(F.sum("r").cast("bigint").alias("review_count"),
              F.sum("u").cast("bigint").alias("reviewer_count"))
     )
-    current = sinks.read_snapshot(spark, f"{table}/counts", COUNTS, before=batch_id)
-    merged = (
-        current.unionByName(delta)
-        .groupBy("business_id")
-        .agg(F.sum("review_count").cast("bigint").alias("review_count"),
-             F.sum("reviewer_count").cast("bigint").alias("reviewer_count"))
-        .where(F.col("review_count") > 0)
-    )
-    sinks.publish_snapshot(merged, f"{table}/counts", batch_id)
+
+    def add(current: DataFrame) -> DataFrame:
+        return current.unionByName(delta).groupBy("business_id").agg(
+            F.sum("review_count").alias("review_count"), F.sum("reviewer_count").alias("reviewer_count"))
+
+    buckets.merge_rows(valid, f"{table}/counts", COUNTS, batch_id, ["business_id"], add)
+    fresh.unpersist()
 
 
 def run_review_counts(
@@ -178,7 +175,7 @@ def run_review_counts(
 
 
 def read_review_counts(spark: SparkSession, table: str) -> DataFrame:
-    return sinks.read_snapshot(spark, f"{table}/counts", COUNTS)
+    return buckets.read_rows(spark, f"{table}/counts", COUNTS)
 
 
 # --- the published top ten ------------------------------------------------------
@@ -187,18 +184,18 @@ def read_review_counts(spark: SparkSession, table: str) -> DataFrame:
 def _top_batch(
     batch: DataFrame, batch_id: int, table: str, businesses: DataFrame, k: int
 ) -> None:
-    spark = batch.sparkSession
-    current = sinks.read_snapshot(spark, f"{table}/counts", RATED, before=batch_id)
-    merged = current.join(batch.select("business_id"), "business_id", "left_anti").unionByName(
-        batch.select("business_id", F.col("number_rated").cast("bigint").alias("number_rated"))
-    )
-    sinks.publish_snapshot(merged, f"{table}/counts", batch_id)
-    counts = sinks.read_snapshot(spark, f"{table}/counts", RATED)
+    """Publish the top k after a batch of changed totals.
+
+    Totals only grow, so a business that is neither in the last top k nor in the
+    batch cannot enter: no other totals are needed.
+    """
+    before = sinks.read_snapshot(batch.sparkSession, f"{table}/top", TOP, before=batch_id)
+    changed = batch.select("business_id", F.col("number_rated").cast("bigint").alias("number_rated"))
     top = (
-        counts.join(read_businesses(businesses), "business_id")
+        changed.join(read_businesses(businesses), "business_id").select(TOP.names)
+        .unionByName(before.join(changed, "business_id", "left_anti").select(TOP.names))
         .orderBy(*business_order())
         .limit(k)
-        .select("business_id", "full_address", "categories", "number_rated")
     )
     sinks.publish_snapshot(top.coalesce(1), f"{table}/top", batch_id)
 
@@ -217,8 +214,7 @@ def run_top_reviewed(
     """Streaming count per business (Spark state), republishing the top k each batch.
 
     The aggregation runs in update mode, so a batch carries only the
-    businesses whose totals changed; they replace their rows in the stored
-    counts before the top k is taken again.
+    businesses whose totals changed; they meet the last published top k.
     """
     counts = (
         valid_reviews(review_stream(spark, source, files, files_per_batch))
@@ -234,12 +230,62 @@ def run_top_reviewed(
 
 
 def read_top_reviewed(spark: SparkSession, table: str) -> DataFrame:
-    schema = StructType(
-        [
-            StructField("business_id", StringType()),
-            StructField("full_address", StringType()),
-            StructField("categories", StringType()),
-            StructField("number_rated", LongType()),
-        ]
+    return sinks.read_snapshot(spark, f"{table}/top", TOP)
+
+
+# --- current ratings from a log of changes -----------------------------------------
+
+
+def _ratings_batch(batch: DataFrame, batch_id: int, table: str) -> None:
+    """Move each review that the batch changes from its old rating to its new one."""
+    spark = batch.sparkSession
+    state = ["changed_at", "change_id", "business_id", "stars"]
+    last = batch.groupBy("review_id").agg(F.max(F.struct(*state)).alias("new"))
+    stored = buckets.read_rows(spark, f"{table}/reviews", REVIEW_STATES, before=batch_id,
+                               only=buckets.buckets_of(last, "review_id"))
+    order = lambda side: F.struct(F.col(f"{side}.changed_at"), F.col(f"{side}.change_id"))
+    moved = (
+        last.join(stored.select("review_id", F.struct(*state).alias("old")), "review_id", "left")
+        .where(F.col("old").isNull() | (order("new") > order("old"))).persist()
     )
-    return sinks.read_snapshot(spark, f"{table}/top", schema)
+    sides = [moved.select(f"{side}.business_id", F.lit(sign).alias("sign"), f"{side}.stars").where("stars is not null")
+             for side, sign in (("new", 1), ("old", -1))]
+    change = sides[0].unionByName(sides[1]).groupBy("business_id").agg(
+        F.sum("sign").alias("review_count"), F.sum(F.col("sign") * F.col("stars")).alias("total_stars"))
+
+    def replace(current: DataFrame) -> DataFrame:
+        return current.join(moved, "review_id", "left_anti").unionByName(moved.select("review_id", "new.*"))
+
+    def add(current: DataFrame) -> DataFrame:
+        return current.unionByName(change).groupBy("business_id").agg(
+            F.sum("review_count").alias("review_count"), F.sum("total_stars").alias("total_stars"))
+
+    buckets.merge_rows(moved, f"{table}/reviews", REVIEW_STATES, batch_id, ["review_id"], replace)
+    buckets.merge_rows(change, f"{table}/ratings", RATINGS, batch_id, ["business_id"], add)
+    moved.unpersist()
+
+
+def run_business_ratings(
+    spark: SparkSession,
+    source: str,
+    table: str,
+    checkpoint: str,
+    files: str = "*",
+    files_per_batch: int = 1,
+    available_now: bool = True,
+):
+    """Keep every business's current rating while reviews are written, altered and withdrawn.
+
+    The stream is a log of changes in any order.  Each review's latest change
+    is stored, so a late change has no effect and none is too late to count.
+    """
+    stream = review_stream(spark, source, files, files_per_batch, schemas.REVIEW_LOG)
+    writer = stream.writeStream.foreachBatch(lambda df, i: _ratings_batch(df, i, table)).option(
+        "checkpointLocation", checkpoint)
+    return _run(writer, available_now)
+
+
+def read_business_ratings(spark: SparkSession, table: str) -> DataFrame:
+    """Businesses with at least one review that is not withdrawn."""
+    rated = buckets.read_rows(spark, f"{table}/ratings", RATINGS).where("review_count > 0")
+    return rated.select("business_id", "review_count", (F.col("total_stars") / F.col("review_count")).alias("average_stars"))

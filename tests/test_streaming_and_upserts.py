@@ -12,8 +12,8 @@ import os
 import pytest
 from pyspark.sql import functions as F
 
-from circlekit.operators import directory, mutual, reviews
-from circlekit.sources import schemas, sinks, tables
+from circlekit.operators import change_logs, directory, mutual, reviews
+from circlekit.sources import buckets, schemas, sinks, tables
 from circlekit.streaming import graph_streams, review_streams
 
 
@@ -117,6 +117,57 @@ def test_incremental_mutual_counts(spark, small_dir, workdir):
     assert _rows(got, *cols) == _rows(want, *cols)
 
 
+def test_business_ratings_follow_changes(spark, small_dir, workdir):
+    log = spark.read.parquet(tables.table_path(small_dir, "review_log"))
+    watched = f"{workdir}/incoming"
+    slices = _slices(log, f"{workdir}/slices", 3, "change_id")
+    args = dict(table=f"{workdir}/t", checkpoint=f"{workdir}/c")
+    # The changes arrive in no order, and the job restarts in between.
+    _arrive(spark, slices[2], watched)
+    review_streams.run_business_ratings(spark, watched, **args)
+    for s in slices[:2]:
+        _arrive(spark, s, watched)
+    review_streams.run_business_ratings(spark, watched, **args)
+    want = change_logs.current_reviews(log).groupBy("business_id").agg(
+        F.count(F.lit(1)).alias("review_count"), F.avg("stars").alias("average_stars"))
+
+    def rounded(df):
+        return _rows(df.withColumn("average_stars", F.round("average_stars", 9)),
+                     "business_id", "review_count", "average_stars")
+
+    got = rounded(review_streams.read_business_ratings(spark, args["table"]))
+    assert got == rounded(want)
+    review_streams._ratings_batch(spark.read.parquet(slices[1]), 2, args["table"])  # runs again
+    assert len(rounded(review_streams.read_business_ratings(spark, args["table"]))) == len(got)
+
+
+def test_business_without_reviews_disappears(spark, workdir):
+    # Made-up changes: the only review of b1 is withdrawn, then an older change arrives.
+    rows = [[(1, "2020-01-01", "r1", "b1", 4.0), (2, "2020-01-01", "r2", "b2", 2.0)],
+            [(4, "2020-01-03", "r1", "b1", None)], [(3, "2020-01-02", "r1", "b1", 5.0)]]
+    for i, changes in enumerate(rows):
+        batch = spark.createDataFrame(changes, "change_id long, day string, review_id string, business_id string, stars double")
+        review_streams._ratings_batch(batch.withColumn("changed_at", F.to_timestamp("day")), i, f"{workdir}/t")
+    got = review_streams.read_business_ratings(spark, f"{workdir}/t")
+    assert _rows(got, "business_id", "review_count", "average_stars") == [("b2", 1, 2.0)]
+
+
+def test_batch_rewrites_only_its_own_buckets(spark, workdir):
+    table = f"{workdir}/t"
+    # Made-up reviews of 300 businesses, then one more review.
+    many = spark.createDataFrame([(f"r{i}", "u1", f"b{i}", "4") for i in range(300)], schemas.REVIEWS)
+    one = spark.createDataFrame([("r", "u2", "b7", "3")], schemas.REVIEWS)
+    review_streams._count_batch(many, 0, table, f"{workdir}/q")
+    before = buckets.current_buckets(spark, f"{table}/counts")
+    review_streams._count_batch(one, 1, table, f"{workdir}/q")
+    after = buckets.current_buckets(spark, f"{table}/counts")
+    assert len(before) == len(after) > 100
+    assert [b for b in after if after[b] != before[b]] == list(buckets.buckets_of(one, "business_id"))
+    counts = {r.business_id: (r.review_count, r.reviewer_count)
+              for r in review_streams.read_review_counts(spark, table).collect()}
+    assert len(counts) == 300 and counts["b7"] == (2, 2) and counts["b8"] == (1, 1)
+
+
 def test_directory_merge_is_idempotent_and_order_free(spark, small_dir, workdir):
     biz = tables.businesses(spark, small_dir)
     a = biz.where(F.abs(F.xxhash64("business_id", "full_address")) % 2 == 0)
