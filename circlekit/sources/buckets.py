@@ -21,7 +21,8 @@ from pyspark.sql import functions as F
 
 from circlekit.sources import sinks
 
-BUCKETS = 256
+#: A table keeps the number of buckets that it began with.
+BUCKETS = 64
 FULL_EVERY = 64
 
 

@@ -129,10 +129,11 @@ def _count_batch(batch: DataFrame, batch_id: int, table: str, quarantine: str) -
 
     valid = valid_reviews(batch)
     pairs = valid.select("business_id", "user_id").distinct()
-    touched = buckets.buckets_of(valid, "business_id")
+    # Both ids are the key here, which spreads the reviewers of a popular business.
+    touched = buckets.buckets_of(pairs, "business_id", "user_id")
     seen = buckets.read_log(spark, f"{table}/seen_pairs", SEEN_PAIRS, before=batch_id, only=touched)
     fresh = pairs.join(seen, ["business_id", "user_id"], "left_anti").persist()
-    buckets.append_log(fresh, f"{table}/seen_pairs", batch_id, "business_id")
+    buckets.append_log(fresh, f"{table}/seen_pairs", batch_id, "business_id", "user_id")
     delta = (
         valid.select("business_id", F.lit(1).alias("r"), F.lit(0).alias("u"))
         .unionByName(fresh.select("business_id", F.lit(0).alias("r"), F.lit(1).alias("u")))

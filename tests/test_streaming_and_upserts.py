@@ -161,7 +161,7 @@ def test_batch_rewrites_only_its_own_buckets(spark, workdir):
     before = buckets.current_buckets(spark, f"{table}/counts")
     review_streams._count_batch(one, 1, table, f"{workdir}/q")
     after = buckets.current_buckets(spark, f"{table}/counts")
-    assert len(before) == len(after) > 100
+    assert len(before) == len(after) > 50
     assert [b for b in after if after[b] != before[b]] == list(buckets.buckets_of(one, "business_id"))
     counts = {r.business_id: (r.review_count, r.reviewer_count)
               for r in review_streams.read_review_counts(spark, table).collect()}
