@@ -3,10 +3,15 @@
 Menus and adverts are many tags around few characters, most of them links; an
 article is long text with few tags.  Every element gets a density, its
 characters per tag reduced by its share of links, and the element whose
-children have the greatest sum of densities holds the article.  The least
-density on the way from there up to the body is the threshold for other parts
-of the page that also belong to it.  (Sun, Song and Liao, "DOM based content
-extraction via text density", SIGIR 2011.)
+children have the greatest sum of densities is in the article.  (Sun, Song and
+Liao, "DOM based content extraction via text density", SIGIR 2011.)
+
+Density grows with the length of a block, so it finds the article but does not
+tell its short parts from the rest of the page.  The article is therefore all of
+the enclosing ``article`` or ``main``, or else of the largest element around the
+place that holds no menu or other part of the page's frame.  Headings and text
+right beside it belong to it too, and so does any other part of the page that is
+as dense as the least dense element on the way from the place up to the body.
 """
 
 from __future__ import annotations
@@ -38,6 +43,12 @@ NEVER = frozenset(
     "aside button datalist dialog footer form head iframe input menu nav noscript object script select style svg "
     "template textarea".split()
 )
+#: Tags and marks of the page's frame: an element that holds one of these is the page's layout, not the article.
+FRAME = frozenset(
+    "aside banner complementary contentinfo footer header masthead menu nav navbar navigation sidebar".split()
+)
+#: Blocks of text, as against blocks that lay out a page.
+TEXTS = frozenset("blockquote dl figure h1 h2 h3 h4 h5 h6 header ol p pre table ul".split())
 #: Words in an element's class, id or role that mark it as something other than the article.
 MARKS = frozenset(
     "ad ads advert advertisement advertising adverts banner breadcrumb breadcrumbs comment comments complementary "
@@ -49,10 +60,11 @@ WORDS = re.compile(r"[a-z]+|[A-Z][a-z]*")
 
 
 class _Element:
-    __slots__ = ("tag", "parent", "content", "dropped", "chars", "link_chars", "tags", "link_tags", "density", "sum")
+    __slots__ = ("tag", "parent", "content", "dropped", "frame", "chars", "link_chars", "tags", "link_tags", "density",
+                 "sum")
 
-    def __init__(self, tag: str, parent: _Element | None, dropped: bool) -> None:
-        self.tag, self.parent, self.dropped = tag, parent, dropped
+    def __init__(self, tag: str, parent: _Element | None, dropped: bool, frame: bool) -> None:
+        self.tag, self.parent, self.dropped, self.frame = tag, parent, dropped, frame
         self.content: list[str | _Element] = []
         self.chars = self.link_chars = self.tags = self.link_tags = 0
         self.density = self.sum = 0.0
@@ -63,21 +75,17 @@ class _Page(HTMLParser):
 
     def __init__(self) -> None:
         super().__init__(convert_charrefs=True)
-        self.top = _Element("html", None, False)
+        self.top = _Element("html", None, False, False)
         self.elements = [self.top]
 
-    def _is_other(self, tag: str, attrs: list[tuple[str, str | None]]) -> bool:
+    def _is_other(self, tag: str, names: set[str], hidden: bool) -> bool:
         if tag in NEVER:
             return True
         if tag in ("html", "body", "main", "article"):
             return False
         if tag == "header" and not self._inside({"article", "main"}):
             return True
-        for name, value in attrs:
-            if name == "hidden" or (name in ("class", "id", "role") and value
-                                    and not MARKS.isdisjoint(w.lower() for w in WORDS.findall(value))):
-                return True
-        return False
+        return hidden or not MARKS.isdisjoint(names)
 
     def _inside(self, tags: set[str]) -> bool:
         at = self.top
@@ -105,7 +113,10 @@ class _Page(HTMLParser):
             self.top.tags += 1
             self.top.content.append("\n" if tag == "hr" else " ")
             return
-        element = _Element(tag, self.top, self.top.dropped or self._is_other(tag, attrs))
+        values = [value or "" for name, value in attrs if name in ("class", "id", "role")]
+        names = {word.lower() for value in values for word in WORDS.findall(value)}
+        other = self._is_other(tag, names, any(name == "hidden" for name, _ in attrs))
+        element = _Element(tag, self.top, self.top.dropped or other, not FRAME.isdisjoint(names | {tag}))
         self.top.content.append(element)
         self.elements.append(element)
         self.top = element
@@ -157,29 +168,72 @@ def _blocks(element: _Element) -> list[str]:
     return [text for block in "".join(parts).split("\0") if (text := " ".join(block.split()))]
 
 
+def _is_prose(chars: int, link_chars: int) -> bool:
+    return chars > 2 * link_chars
+
+
+def _runs(element: _Element, inner: _Element) -> list[list[str | _Element]]:
+    """What an element holds, in order: ``inner`` and each block by itself, what is between them together."""
+    runs: list[list[str | _Element]] = [[]]
+    for item in element.content:
+        if isinstance(item, str) or (item.tag not in BLOCKS and item is not inner):
+            runs[-1].append(item)
+        else:
+            runs += [[item], []]
+    return [run for run in runs if run]
+
+
+def _size(run: list[str | _Element]) -> tuple[int, int]:
+    """Characters of a run, and those of them in links."""
+    shown = [c for c in run if isinstance(c, _Element) and not c.dropped]
+    text = sum(len(c) - c.count(" ") for c in run if isinstance(c, str) and c.strip())
+    return text + sum(c.chars for c in shown), sum(c.link_chars for c in shown)
+
+
+def _holds_frame(element: _Element) -> bool:
+    """Whether an element holds parts of the page's frame, such as its menu, and so more than the article."""
+    blocks = [c for c in element.content if isinstance(c, _Element) and c.tag in BLOCKS]
+    return any(c.frame if c.dropped else c.chars and not _is_prose(c.chars, c.link_chars) for c in blocks)
+
+
+def _container(best: _Element) -> _Element:
+    """The element that holds the whole article of which ``best`` is the densest part."""
+    above = [best]
+    while above[-1].parent is not None:
+        above.append(above[-1].parent)
+    for tag in ("article", "main"):
+        if named := [e for e in above if e.tag == tag]:
+            return named[-1]
+    return next((e for e, up in zip(above, above[1:]) if _holds_frame(up)), above[-1])
+
+
+def _keep_article(elements: list[_Element]) -> None:
+    """Take everything out of the page that does not belong to the article."""
+    at = best = max(elements, key=lambda e: e.sum)
+    threshold = best.density
+    while at is not None:
+        threshold, at = min(threshold, at.density), at.parent
+    article = inner = _container(best)
+    while (outer := inner.parent) is not None:
+        kept: list[str | _Element] = []
+        for run in _runs(outer, inner):
+            first = run[0]
+            block = isinstance(first, _Element) and first.tag in BLOCKS
+            beside = outer is article.parent and _is_prose(*_size(run)) and (
+                not block or first.tag in TEXTS or first.tag == article.tag == "section")
+            if first is inner or beside or any(isinstance(c, _Element) and c.density >= threshold > 0 for c in run):
+                kept += run
+        outer.content, inner = kept, outer
+
+
 def extract_main_text(html: str | None) -> str:
     """The article of a page, one line per block; empty for null, empty or textless pages."""
     page = _Page()
     page.feed((html or "").replace("\0", ""))
     page.close()
     _measure(page.elements)
-    best = max(page.elements, key=lambda e: e.sum)
-    path, at = [], best
-    while at is not None:
-        path.append(at)
-        at = at.parent
-    threshold = min(e.density for e in path)
-    # From the page down: the chosen element whole, and beside the way to it
-    # whatever is as dense as the least dense element on the way.
-    found, todo = [], [page.elements[0]]
-    while todo:
-        element = todo.pop()
-        if element is best or element not in path:
-            found += _blocks(element)
-        else:
-            todo.extend(c for c in reversed(element.content) if isinstance(c, _Element) and not c.dropped
-                        and (c in path or c.density >= threshold > 0))
-    return "\n".join(found)
+    _keep_article(page.elements)
+    return "\n".join(_blocks(page.elements[0]))
 
 
 def extract_pages(pages: DataFrame, id_col: str = "page_id", html_col: str = "html") -> DataFrame:

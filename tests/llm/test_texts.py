@@ -89,6 +89,25 @@ def test_main_text_of_a_page():
         "Point", "Other point"]
 
 
+def paragraphs(word, count, chars):
+    return "".join(f"<p>{(word + ' ') * (chars // len(word))}</p>" for _ in range(count))
+
+
+SECTIONS = "".join(f"<section>{paragraphs(*section)}</section>"
+                   for section in [("long", 6, 500), ("less", 4, 300), ("last", 2, 200)])
+HEADED = f"<h1>Title</h1>Text <b>right</b> here<p>{'lead ' * 50}</p><div class=body>{paragraphs('body', 6, 500)}</div>"
+
+
+@pytest.mark.parametrize("around", [
+    "<article>{}</article>", "<main>{}</main>", "<div id=content>{}</div>", "{}",
+    "<div><ul><li><a href=x>Link to another page</a></ul><div>Slogan</div><div>{}</div></div>"])
+def test_main_text_keeps_the_short_parts_of_an_article(around):
+    text = lambda article: main_text.extract_main_text(
+        f"<body><nav><a href=x>Home</a></nav>{around.format(article)}<footer>Imprint</footer>").split("\n")
+    assert [line[:4] for line in text(SECTIONS)] == ["long"] * 6 + ["less"] * 4 + ["last"] * 2
+    assert [line[:15] for line in text(HEADED)] == ["Title", "Text right here", "lead lead lead ", *["body body body "] * 6]
+
+
 def test_main_text_of_odd_pages(frame):
     rows = [(1, None), (2, ""), (3, "<p>"), (4, "just text"), (5, "<div>" * 3000 + "deep"), (6, "<nav>x</nav>")]
     got = {r.id: r.text for r in main_text.extract_pages(frame(rows, "page_id long, html string")).collect()}
