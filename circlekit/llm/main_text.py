@@ -38,11 +38,12 @@ BLOCKS = frozenset(
 #: An element of the first kind ends an open one of the others.
 ENDS = {"li": {"li"}, "dt": {"dt", "dd"}, "dd": {"dt", "dd"}, "tr": {"tr", "td", "th"},
         "td": {"td", "th"}, "th": {"td", "th"}, "option": {"option"}}
-#: Elements that never hold article text.
-NEVER = frozenset(
-    "aside button datalist dialog footer form head iframe input menu nav noscript object script select style svg "
-    "template textarea".split()
-)
+#: Elements whose text is not part of what a page says.
+NEVER = frozenset("button datalist head iframe input script select style svg template textarea".split())
+#: Elements that are something other than the article, however long, unless an article or main element is in them.
+OTHERS = frozenset("aside dialog footer header menu nav noscript object".split())
+#: Elements that can stand in a head; any other one ends it.
+HEAD = frozenset("base link meta noscript script style template title".split())
 #: Tags and marks of the page's frame: an element that holds one of these is the page's layout, not the article.
 FRAME = frozenset(
     "aside banner complementary contentinfo footer header masthead menu nav navbar navigation sidebar".split()
@@ -60,13 +61,13 @@ WORDS = re.compile(r"[a-z]+|[A-Z][a-z]*")
 
 
 class _Element:
-    __slots__ = ("tag", "parent", "content", "dropped", "frame", "chars", "link_chars", "tags", "link_tags", "density",
-                 "sum")
+    __slots__ = ("tag", "parent", "content", "dropped", "marked", "frame", "prose", "chars", "link_chars", "tags",
+                 "link_tags", "density", "sum")
 
-    def __init__(self, tag: str, parent: _Element | None, dropped: bool, frame: bool) -> None:
-        self.tag, self.parent, self.dropped, self.frame = tag, parent, dropped, frame
+    def __init__(self, tag: str, parent: _Element | None, dropped: bool, marked: bool, frame: bool) -> None:
+        self.tag, self.parent, self.dropped, self.marked, self.frame = tag, parent, dropped, marked, frame
         self.content: list[str | _Element] = []
-        self.chars = self.link_chars = self.tags = self.link_tags = 0
+        self.prose = self.chars = self.link_chars = self.tags = self.link_tags = 0
         self.density = self.sum = 0.0
 
 
@@ -75,17 +76,15 @@ class _Page(HTMLParser):
 
     def __init__(self) -> None:
         super().__init__(convert_charrefs=True)
-        self.top = _Element("html", None, False, False)
+        self.top = _Element("html", None, False, False, False)
         self.elements = [self.top]
 
-    def _is_other(self, tag: str, names: set[str], hidden: bool) -> bool:
-        if tag in NEVER:
-            return True
-        if tag in ("html", "body", "main", "article"):
+    def _is_marked(self, tag: str, names: set[str], hidden: bool) -> bool:
+        if tag in ("html", "body", "main"):
             return False
         if tag == "header" and not self._inside({"article", "main"}):
             return True
-        return hidden or not MARKS.isdisjoint(names)
+        return hidden or tag == "form" or tag in OTHERS - {"header"} or not MARKS.isdisjoint(names)
 
     def _inside(self, tags: set[str]) -> bool:
         at = self.top
@@ -105,6 +104,8 @@ class _Page(HTMLParser):
             at = at.parent
 
     def handle_starttag(self, tag: str, attrs: list[tuple[str, str | None]]) -> None:
+        if self.top.tag == "head" and tag not in HEAD:
+            self._end({"head"}, frozenset())
         if tag in BLOCKS:
             self._end({"p"}, BLOCKS)
         if tag in ENDS:
@@ -115,8 +116,8 @@ class _Page(HTMLParser):
             return
         values = [value or "" for name, value in attrs if name in ("class", "id", "role")]
         names = {word.lower() for value in values for word in WORDS.findall(value)}
-        other = self._is_other(tag, names, any(name == "hidden" for name, _ in attrs))
-        element = _Element(tag, self.top, self.top.dropped or other, not FRAME.isdisjoint(names | {tag}))
+        marked = self._is_marked(tag, names, any(name == "hidden" for name, _ in attrs))
+        element = _Element(tag, self.top, self.top.dropped or tag in NEVER, marked, not FRAME.isdisjoint(names | {tag}))
         self.top.content.append(element)
         self.elements.append(element)
         self.top = element
@@ -128,9 +129,51 @@ class _Page(HTMLParser):
         self._end({tag}, frozenset())
 
     def handle_data(self, data: str) -> None:
+        if self.top.tag == "head" and data.strip():
+            self._end({"head"}, frozenset())
         self.top.content.append(data)
 
 
+def _with_ancestors(element: _Element | None) -> list[_Element]:
+    found = []
+    while element is not None:
+        found.append(element)
+        element = element.parent
+    return found
+
+
+def _drop_marked(elements: list[_Element]) -> None:
+    """Drop what is marked as something other than the article, but nothing that the article is in.
+
+    Marks such as ``with-sidebar`` or ``no-comments`` also stand on elements
+    around an article.  So a marked element stays, and only marked parts inside
+    it are dropped, if it holds the longest article or main element, or most of
+    the page's text outside links.  The latter does not count for a part beside
+    an article element, such as long comments, unless marks set that element apart.
+    """
+    page = elements[0]
+    for e in reversed(elements):
+        if not e.dropped and e.tag != "a":
+            e.prose += sum(len(c) - c.count(" ") for c in e.content if isinstance(c, str) and not c.isspace())
+            if e.parent is not None:
+                e.parent.prose += e.prose
+    # A comment or a teaser can be an article element too, but a marked or a short one.
+    articles = [e for e in elements if e.tag == "article" and (not e.marked or 2 * e.prose > page.prose) and e.prose]
+    mains = [e for e in elements if e.tag == "main" and e.prose]
+    article, main = (max(found, key=lambda e: e.prose, default=None) for found in (articles, mains))
+    around = {*_with_ancestors(article), *_with_ancestors(main)}
+    marks_above = {e for e in _with_ancestors(article)[1:] if e.marked}
+    for e in elements[1:]:
+        if e.parent.dropped:
+            e.dropped = True
+        elif e.marked and e.tag != "article" and e not in around:
+            holds_most = e.tag not in OTHERS and 2 * e.prose > page.prose
+            if holds_most and article is not None:
+                above = _with_ancestors(e)
+                holds_most = article in above or not marks_above.issubset(above)
+            e.dropped = e.dropped or not holds_most
+
+
 def _measure(elements: list[_Element]) -> None:
     """Fill in every element's density and the sum over its children."""
     for e in reversed(elements):
@@ -198,9 +241,7 @@ def _holds_frame(element: _Element) -> bool:
 
 def _container(best: _Element) -> _Element:
     """The element that holds the whole article of which ``best`` is the densest part."""
-    above = [best]
-    while above[-1].parent is not None:
-        above.append(above[-1].parent)
+    above = _with_ancestors(best)
     for tag in ("article", "main"):
         if named := [e for e in above if e.tag == tag]:
             return named[-1]
@@ -209,10 +250,8 @@ def _container(best: _Element) -> _Element:
 
 def _keep_article(elements: list[_Element]) -> None:
     """Take everything out of the page that does not belong to the article."""
-    at = best = max(elements, key=lambda e: e.sum)
-    threshold = best.density
-    while at is not None:
-        threshold, at = min(threshold, at.density), at.parent
+    best = max(elements, key=lambda e: e.sum)
+    threshold = min(e.density for e in _with_ancestors(best))
     article = inner = _container(best)
     while (outer := inner.parent) is not None:
         kept: list[str | _Element] = []
@@ -231,6 +270,7 @@ def extract_main_text(html: str | None) -> str:
     page = _Page()
     page.feed((html or "").replace("\0", ""))
     page.close()
+    _drop_marked(page.elements)
     _measure(page.elements)
     _keep_article(page.elements)
     return "\n".join(_blocks(page.elements[0]))

@@ -108,6 +108,25 @@ def test_main_text_keeps_the_short_parts_of_an_article(around):
     assert [line[:15] for line in text(HEADED)] == ["Title", "Text right here", "lead lead lead ", *["body body body "] * 6]
 
 
+@pytest.mark.parametrize("around", [
+    "<div class='layout-with-sidebar'><article>{}</article><div class=sidebar>" + "Aside " * 900 + "</div></div>",
+    "<div class='layout-with-sidebar'>{}<div class=sidebar>Aside</div></div>",
+    "<main><div id=page class=no-sidebar>{}</div></main>",
+    "<div class=sidebar><article>Teaser</article></div><div class=no-sidebar>{}</div>",
+    "<form>{}<nav>Menu</nav></form>", "<div hidden>{}</div>"])
+def test_main_text_inside_marked_elements(around):
+    page = f"<head><title>Name</title><body>{around.format(HEADED)}<footer>Imprint</footer>"
+    text = main_text.extract_main_text(page)
+    assert [line[:4] for line in text.split("\n")] == ["Titl", "Text", "lead", *["body"] * 6]
+
+
+def test_main_text_without_comments_and_teasers_that_are_long_or_articles():
+    text = main_text.extract_main_text(
+        f"<main><article><p>Short article.</p></article><div class=comments>{paragraphs('Comment', 9, 500)}</div>"
+        "<div class=related><article><p>Teaser</p></article></div></main>")
+    assert text == "Short article."
+
+
 def test_main_text_of_odd_pages(frame):
     rows = [(1, None), (2, ""), (3, "<p>"), (4, "just text"), (5, "<div>" * 3000 + "deep"), (6, "<nav>x</nav>")]
     got = {r.id: r.text for r in main_text.extract_pages(frame(rows, "page_id long, html string")).collect()}
