@@ -6,9 +6,10 @@ paragraphs does not matter, and a paragraph can be added to or taken from a
 document by adding or subtracting its vector.
 
 A vector has two parts.  Four lanes of 64 bits hold a cryptographic digest of
-the paragraph and decide equality.  The other lanes, of 16 bits, receive +1 or
+the paragraph and decide equality.  The other lanes, of 32 bits, receive +1 or
 -1 for every run of characters in the paragraph; their products estimate how
-much two documents have in common.
+much two documents have in common.  A text in Spark has fewer than 2**31
+characters, so no lane overflows, however often a run is repeated.
 """
 
 from __future__ import annotations
@@ -44,7 +45,7 @@ def _runs(points: np.ndarray) -> np.ndarray:
 
 
 def likeness_lanes(text: str) -> np.ndarray:
-    """The 16-bit lanes of a text, summed over its paragraphs.
+    """The 32-bit lanes of a text, summed over its paragraphs.
 
     Every paragraph is followed by a line feed and RUN - 1 fillers, so a run
     never reaches into the next paragraph.
@@ -59,7 +60,7 @@ def likeness_lanes(text: str) -> np.ndarray:
             sign = np.where(hashed >> np.uint64(63), 1.0, -1.0)
             lanes += np.bincount((hashed % np.uint64(LIKENESS_LANES)).astype(np.int64),
                                  weights=sign, minlength=LIKENESS_LANES)
-    return lanes.astype(np.int64).astype(np.uint16)
+    return lanes.astype(np.int64).astype(np.uint32)
 
 
 def fingerprint_text(text: str | None) -> str:
@@ -72,13 +73,13 @@ def fingerprint_text(text: str | None) -> str:
 
 
 def _pack(equality: np.ndarray, likeness: np.ndarray) -> str:
-    return base64.b64encode(equality.astype("<u8").tobytes() + likeness.astype("<u2").tobytes()).decode()
+    return base64.b64encode(equality.astype("<u8").tobytes() + likeness.astype("<u4").tobytes()).decode()
 
 
 def _unpack(fingerprint: str) -> tuple[np.ndarray, np.ndarray]:
     raw = base64.b64decode(fingerprint)
     cut = 8 * EQUALITY_LANES
-    return np.frombuffer(raw[:cut], dtype="<u8"), np.frombuffer(raw[cut:], dtype="<u2")
+    return np.frombuffer(raw[:cut], dtype="<u8"), np.frombuffer(raw[cut:], dtype="<u4")
 
 
 def add(first: str, second: str) -> str:
@@ -112,7 +113,7 @@ def likeness(first: pd.Series, second: pd.Series) -> pd.Series:
             return None
         if a == b:
             return 1.0
-        x, y = (_unpack(f)[1].view(np.int16).astype(float) for f in (a, b))
+        x, y = (_unpack(f)[1].view(np.int32).astype(float) for f in (a, b))
         both = x @ x + y @ y
         return float(np.clip(2 * (x @ y) / both, 0, 1)) if both else 0.0
 

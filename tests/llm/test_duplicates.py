@@ -112,6 +112,13 @@ def test_fingerprints_add_up():
     assert fingerprints.remove(mark(long_), mark("end")) == mark("x" * 2_500_000)
 
 
+def test_likeness_of_texts_that_repeat_a_run_very_often(frame):
+    mark = fingerprints.fingerprint
+    rules = frame([("-" * 40_000, "-" * 60_000)], "a string, b string")
+    near = rules.select(fingerprints.likeness(mark("a"), mark("b")), F.lit(1)).first()[0]
+    assert near == pytest.approx(2 * 4 * 6 / (4**2 + 6**2), abs=0.01)
+
+
 def test_likeness_follows_shared_text(frame):
     rng = random.Random(2)
     text = lambda n: " ".join("".join(rng.choices("abcdefghij", k=7)) for _ in range(n))
