@@ -6,8 +6,9 @@ A batch reads and rewrites only the buckets that its own keys fall into.
   :mod:`circlekit.sources.sinks`, but each version holds only the buckets that
   changed; the newest copy of a bucket counts.  Every ``FULL_EVERY``-th version
   holds all buckets, so readers need not look at older ones.
-* A *log* only grows.  Rows are marked with the batch that brought them, and a
-  batch that runs again ignores what it wrote before.
+* A *log* is a set of rows that only grows.  Rows are marked with the batch that
+  brought them, and a batch that runs again ignores what it wrote before.  It
+  then writes its rows once more, so readers take every row once.
 
 Batches are numbered from 0.  Neither kind ever changes a file once written.
 """
@@ -88,10 +89,10 @@ def append_log(rows: DataFrame, path: str, batch: int, *key: str) -> None:
 
 
 def read_log(spark: SparkSession, path: str, schema, before: int, only: set[int]) -> DataFrame:
-    """Rows that earlier batches brought to the buckets ``only`` of a log."""
+    """Distinct rows that earlier batches brought to the buckets ``only`` of a log."""
     paths = [p for b, p in _folders(spark, path).items() if b in only]
     if not paths:
         return spark.createDataFrame([], schema)
     logged = spark.read.schema(schema).option("basePath", path).parquet(*paths)
     # The partition columns come from the folders' names.
-    return logged.where(F.col("batch") < before).select([field.name for field in schema])
+    return logged.where(F.col("batch") < before).select([field.name for field in schema]).distinct()

@@ -117,6 +117,16 @@ def test_incremental_mutual_counts(spark, small_dir, workdir):
     assert _rows(got, *cols) == _rows(want, *cols)
 
 
+def test_mutual_counts_of_a_batch_after_a_replayed_one(spark, small_dir, workdir):
+    lines = tables.friend_lists(spark, small_dir)
+    half = F.pmod(F.xxhash64("friends"), F.lit(2))
+    for batch in (0, 0, 1):
+        graph_streams._mutual_batch(lines.where(half == batch), batch, f"{workdir}/t")
+    cols = ("user_a", "user_b", "mutual_count")
+    got = graph_streams.read_mutual_counts(spark, f"{workdir}/t")
+    assert _rows(got, *cols) == _rows(mutual.mutual_friend_counts(lines), *cols)
+
+
 def test_business_ratings_follow_changes(spark, small_dir, workdir):
     log = spark.read.parquet(tables.table_path(small_dir, "review_log"))
     watched = f"{workdir}/incoming"
