@@ -27,7 +27,7 @@ from math import comb
 import numpy as np
 import pandas as pd
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_type
 
@@ -128,6 +128,13 @@ def compare_block(
     return links, group
 
 
+def text_key(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> Column:
+    """A struct that identifies a text even where its id is null; those with an id come first in order."""
+    digest = F.when(F.col(id_col).isNull(), F.sha2(F.coalesce(text_col, F.lit("")), 256))
+    return F.struct(digest.alias("digest"), F.col(id_col).alias("id")).cast(
+        f"struct<digest:string,id:{docs.schema[id_col].dataType.simpleString()}>")
+
+
 def link_near_duplicates(
     docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", n: int = 5,
     threshold: float = 0.8, tolerance: float = 1e-4,
@@ -141,7 +148,19 @@ def link_near_duplicates(
     A pair at the threshold is found with a probability of 99.8 %, and a more
     similar one with a higher one.  ``id`` must identify a text; a row that
     repeats both counts as a copy.  One row per input row.
+
+    Texts whose id is null are told apart by what they say, and linked like any
+    other.  They rank last, so an id in a group goes before null.
     """
+    keyed = docs.select(text_key(docs, id_col, text_col).alias("id"), F.col(text_col).alias("text"))
+    return link_texts(keyed, "id", "text", n, threshold, tolerance).select(
+        "id.id", F.col("group_id.id").alias("group_id"), F.col("copy_of.id").alias("copy_of"), "links")
+
+
+def link_texts(
+    docs: DataFrame, id_col: str, text_col: str, n: int = 5, threshold: float = 0.8, tolerance: float = 1e-4,
+) -> DataFrame:
+    """As :func:`link_near_duplicates`, for ids of any type that can be ordered, none of them null."""
     rows = docs.select(F.col(id_col).alias("id"), F.col(text_col).alias("text"))
     kind = rows.schema["id"].dataType
     id_type = kind.simpleString()
@@ -208,7 +227,7 @@ def link_near_duplicates(
     )
 
     def compare(table: pa.Table) -> pa.Table:
-        ids = table["id"].to_pylist()
+        ids = [tuple(i.values()) if isinstance(i, dict) else i for i in table["id"].to_pylist()]
         once = list({doc: i for i, doc in enumerate(ids)}.values())
         table, ids = table.take(once), [ids[i] for i in once]
         values = np.stack([np.frombuffer(v, dtype=np.uint32) for v in table["hashes"].to_pylist()])

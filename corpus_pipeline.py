@@ -29,9 +29,10 @@ def drop_exact_copies(spark: SparkSession, docs: DataFrame, folder: str) -> Data
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Keep the document with the least id of every group of near duplicates."""
-    linked = near_duplicates.link_near_duplicates(docs)
-    kept = linked.where(F.col("id").eqNullSafe(F.col("group_id"))).select("id")
-    return docs.join(kept, docs["doc_id"].eqNullSafe(kept["id"]), "left_semi")
+    key = near_duplicates.text_key(docs)
+    linked = near_duplicates.link_texts(docs.select(key.alias("id"), "text"), "id", "text")
+    kept = linked.where(F.col("id") == F.col("group_id")).select("id")
+    return docs.join(kept, key == kept["id"], "left_semi")
 
 
 def mix_sources(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:

@@ -84,6 +84,15 @@ def test_near_duplicates_find_every_link(frame, monkeypatch, block):
     assert all((r.links > 0) == (sum(o.group_id == r.group_id for o in got) > 1) for r in got)
 
 
+def test_near_duplicates_with_null_ids(frame):
+    words = [f"w{i}" for i in range(60)]
+    text, near, other = " ".join(words), " ".join([*words[1:], "end"]), " ".join(words[::-1])
+    rows = [(None, text), (4, text), (3, text), (None, near), (None, other), (None, other + " end"), (9, "alone")]
+    got = near_duplicates.link_near_duplicates(frame(rows, "doc_id long, text string")).collect()
+    assert sorted(((r.id or 0, r.group_id or 0, r.copy_of or 0, r.links) for r in got)) == [
+        (0, 0, 0, 1), (0, 0, 0, 1), (0, 3, 0, 3), (0, 3, 3, 3), (3, 3, 3, 3), (4, 3, 3, 3), (9, 9, 9, 0)]
+
+
 def test_near_duplicates_of_an_empty_table(frame):
     assert near_duplicates.link_near_duplicates(frame([], "doc_id long, text string")).count() == 0
 
