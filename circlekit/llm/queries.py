@@ -11,7 +11,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from circlekit.llm import exact_copies, languages, mixing, packing, sharding
+from circlekit.llm import exact_copies, languages, mixing, packing, sharding, vector_clusters
 from circlekit.llm.chat import format_chats
 from circlekit.llm.common import number_rows, read_table
 from circlekit.llm.main_text import extract_pages
@@ -114,3 +114,29 @@ def near_duplicates(spark: SparkSession, folder: str) -> DataFrame:
     """Every document's group of near duplicates, and how many documents it is linked to."""
     linked = link_near_duplicates(read_table(spark, folder, "documents"))
     return linked.select(F.col("id").alias("doc_id"), F.col("group_id").alias("class_id"), "copy_of", "links")
+
+
+def embedding_clusters(spark: SparkSession, folder: str) -> DataFrame:
+    """The cluster of every embedding among 40, after five rounds, and how tight the clusters are.
+
+    Embeddings with missing or infinite components or another number of them than
+    64 are left out; components count in steps of 1/256.  The clusters start from
+    the 40 vectors whose ids hash lowest.
+    """
+    finite = F.forall("embedding", lambda x: x.isNotNull() & ~F.isnan(x) & (F.abs(x) < F.lit(float("inf"))))
+    vectors = read_table(spark, folder, "embeddings").where((F.size("embedding") == 64) & finite).select(
+        F.col("vec_id").alias("id"),
+        F.transform("embedding", lambda x: F.floor(x.cast("double") * 256)).alias("vector"),
+    )
+    by_hash = F.sha2(F.concat(F.lit("2:"), F.col("id").cast("string")), 256)
+    start = vector_clusters.first_by(vectors, by_hash, 40)
+    found = vector_clusters.cluster_vectors(vectors, start, rounds=5)
+    spread = dict(found.members.groupBy("cluster").agg(F.sum("distance")).collect())  # one row per cluster
+    centroids = spark.createDataFrame(
+        [(i, spread.get(i, 0), sum(spread.values()), c.tolist()) for i, c in enumerate(found.centroids)],
+        "cluster int, cluster_inertia bigint, inertia bigint, centroid array<bigint>",
+    )
+    return found.members.join(F.broadcast(centroids), "cluster").select(
+        F.col("id").alias("vec_id"), "cluster", "distance", "cluster_inertia", "inertia",
+        F.sha2(F.array_join("centroid", ","), 256).alias("centroid_sha256"),
+    )
