@@ -8,10 +8,10 @@ from __future__ import annotations
 
 import os
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from circlekit.llm import exact_copies, languages, mixing, packing, sharding, vector_clusters
+from circlekit.llm import exact_copies, languages, mixing, packing, secret_scan, sharding, vector_clusters
 from circlekit.llm.chat import format_chats
 from circlekit.llm.common import number_rows, read_table
 from circlekit.llm.main_text import extract_pages
@@ -116,6 +116,23 @@ def near_duplicates(spark: SparkSession, folder: str) -> DataFrame:
     return linked.select(F.col("id").alias("doc_id"), F.col("group_id").alias("class_id"), "copy_of", "links")
 
 
+def document_secrets(spark: SparkSession, folder: str) -> DataFrame:
+    """Where every document holds secrets: how many by each pattern, and all places as ``kind:start:end``."""
+    docs = read_table(spark, folder, "documents")
+    found = secret_scan.find_secrets(docs, secret_scan.train(secret_scan.training_strings(docs)))
+
+    def places(spans: Column) -> Column:
+        return F.array_join(F.transform(spans, lambda s: F.concat_ws(":", s.kind, s.start, s.end)), ",")
+
+    by_pattern = F.filter("spans", lambda s: s.kind != secret_scan.RANDOM)
+    return found.select(
+        F.col("id").alias("doc_id"),
+        *[F.size(F.filter("spans", lambda s, kind=kind: s.kind == kind)).cast("bigint").alias(f"n_{kind}")
+          for kind in secret_scan.KINDS],
+        F.sha2(places(by_pattern), 256).alias("base_sha256"), places(F.col("spans")).alias("spans"),
+    )
+
+
 def embedding_clusters(spark: SparkSession, folder: str) -> DataFrame:
     """The cluster of every embedding among 40, after five rounds, and how tight the clusters are.
 
