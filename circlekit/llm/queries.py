@@ -121,14 +121,15 @@ def document_secrets(spark: SparkSession, folder: str) -> DataFrame:
     docs = read_table(spark, folder, "documents")
     found = secret_scan.find_secrets(docs, secret_scan.train(secret_scan.training_strings(docs)))
 
+    def number(kind: str) -> Column:
+        return F.size(F.filter("spans", lambda s: s.kind == kind)).cast("bigint").alias(f"n_{kind}")
+
     def places(spans: Column) -> Column:
         return F.array_join(F.transform(spans, lambda s: F.concat_ws(":", s.kind, s.start, s.end)), ",")
 
     by_pattern = F.filter("spans", lambda s: s.kind != secret_scan.RANDOM)
     return found.select(
-        F.col("id").alias("doc_id"),
-        *[F.size(F.filter("spans", lambda s, kind=kind: s.kind == kind)).cast("bigint").alias(f"n_{kind}")
-          for kind in secret_scan.KINDS],
+        F.col("id").alias("doc_id"), *map(number, secret_scan.KINDS),
         F.sha2(places(by_pattern), 256).alias("base_sha256"), places(F.col("spans")).alias("spans"),
     )
 
