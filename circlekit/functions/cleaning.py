@@ -9,8 +9,8 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-# A decimal integer token of a friend list.
-DECIMAL_TOKEN = r"^[0-9]+$"
+# A decimal integer token of a friend list, with nothing around it.
+DECIMAL_TOKEN = r"\A[0-9]+\z"
 # A star rating: digits with an optional decimal fraction, as '4', '4.0', '4.50'.
 STAR_TEXT = r"^[0-9]+(\.[0-9]+)?$"
 # Leading or trailing white space.
@@ -27,20 +27,13 @@ def strip_space(col: Column) -> Column:
     return F.regexp_replace(col, OUTER_SPACE, "")
 
 
-# A comma with any white space around it, separating friend-list tokens.
-TOKEN_SEPARATOR = r"\s*,\s*"
-
-
 def friend_tokens(friends: Column) -> Column:
-    """The raw comma-separated tokens of a friend list, white space trimmed.
+    """What stands between the commas of a friend list, unchanged; null gives one empty token.
 
-    The list is trimmed once and split on commas with their surrounding
-    white space, which trims every token without a per-element lambda (and
-    so stays in generated code).  A null list gives no tokens; empty tokens
-    (',,' or a trailing comma) are kept here and dropped by the callers'
-    validity test.
+    A token is a member id if :func:`is_decimal_token` holds and is set aside
+    otherwise, so white space beside digits makes it unusable.
     """
-    return F.split(strip_space(F.coalesce(friends, F.lit(""))), TOKEN_SEPARATOR)
+    return F.split(F.coalesce(friends, F.lit("")), ",")
 
 
 def is_decimal_token(token: Column) -> Column:

@@ -41,13 +41,10 @@ def listed_edges(friend_lists: DataFrame) -> DataFrame:
 def rejected_tokens(friend_lists: DataFrame) -> DataFrame:
     """Entries of members' lists that are not decimal 64-bit integers, and how often they occur.
 
-    Tokens are judged as they stand between the commas.  One with white space
-    around its digits is listed too, so that it can be repaired at the source,
-    although :func:`read_adjacency` understands it.
+    These are the tokens that :func:`read_adjacency` and all other jobs leave out.
     """
-    token = F.explode(F.split("friends", ",")).alias("token")
     return (
-        friend_lists.select("user_id", token)
+        _tokens(friend_lists)
         .where((F.col("token") != "") & ~is_decimal_token(F.col("token")))
         .groupBy("user_id", "token").agg(F.count(F.lit(1)).alias("occurrences"))
     )

@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from circlekit.operators.pairs import join_uneven
 from circlekit.session import checkpoint_dir
 
 
@@ -35,11 +36,11 @@ def component_ids(edges: DataFrame, a: str, b: str) -> DataFrame:
     while True:
         both = links.unionByName(links.select(F.col("other").alias("node"), F.col("node").alias("other")))
         large = (
-            both.join(_star(both), "node").where("other > node")
+            join_uneven(both, _star(both), "node").where("other > node")
             .select(F.col("other").alias("node"), F.col("least").alias("other")).distinct()
         )
         small = (
-            large.join(_star(large), "node")
+            join_uneven(large, _star(large), "node")
             .select(F.explode(F.array(F.struct(F.col("node").alias("node"), F.col("least").alias("other")),
                                       F.struct(F.col("other").alias("node"), F.col("least").alias("other")))
                               ).alias("edge"))

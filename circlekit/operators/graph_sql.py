@@ -10,8 +10,7 @@ Each constant is one self-contained statement.
 # confirmed pairs (a < b), confirmed edges in both directions, members.
 _CLEAN = """
 tokens AS (
-  SELECT user_id, trim(t) AS token
-  FROM (SELECT user_id, unnest(string_split(coalesce(friends, ''), ',')) AS t FROM friend_lists)
+  SELECT user_id, unnest(string_split(coalesce(friends, ''), ',')) AS token FROM friend_lists
 ),
 edges AS (
   SELECT DISTINCT user_id, CAST(token AS BIGINT) AS friend_id

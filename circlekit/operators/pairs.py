@@ -1,4 +1,4 @@
-"""Pairs of items that meet in a group, however large the group."""
+"""Joins on keys of which some hold a large share of the rows."""
 
 from __future__ import annotations
 
@@ -6,6 +6,18 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 
+def join_uneven(rows: DataFrame, facts: DataFrame, key: str) -> DataFrame:
+    """Inner join of ``rows`` with ``facts``, which an aggregation by ``key`` has made one row per key.
+
+    A key can hold a large share of ``rows``.  Adaptive execution splits such a
+    partition, but only if both sides are shuffled for the join, and Spark would
+    leave ``facts`` where the aggregation put them.  A second, equal key makes it
+    shuffle them too.
+    """
+    again = f"{key}_again"
+    return rows.withColumn(again, F.hash(key)).join(facts.withColumn(again, F.hash(key)), [key, again]).drop(again)
+
+
 def pairs_within(rows: DataFrame, group: str, item: str, a: str, b: str, block: int = 500) -> DataFrame:
     """All pairs ``a`` < ``b`` of items that share a ``group``, one row per group.
 

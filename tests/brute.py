@@ -6,6 +6,7 @@ directly; they are meant for small tables only.
 
 from __future__ import annotations
 
+import re
 from collections import defaultdict, deque
 
 import pyarrow.parquet as pq
@@ -17,8 +18,7 @@ def listed_sets(path: str) -> dict[int, set[int]]:
     for uid, friends in zip(t["user_id"], t["friends"]):
         s = sets[uid]
         for tok in (friends or "").split(","):
-            tok = tok.strip()
-            if tok.isdigit() and int(tok) != uid:
+            if re.fullmatch("[0-9]+", tok) and int(tok) != uid:
                 s.add(int(tok))
     return dict(sets)
 

@@ -68,6 +68,20 @@ def test_ratings_by_month(spark, review_log):
     assert len(got) == len({(r.business_id, r.month) for r in got}) >= 3 * 4
 
 
+def test_months_are_those_of_utc(spark):
+    # Made-up change, four hours after the month began in UTC and before it does in Los Angeles.
+    log = spark.sql("""SELECT 1L change_id, timestamp '2020-03-01 04:00:00 UTC' changed_at, 'r' review_id,
+                       'u' user_id, 'b' business_id, 4.0D stars""")
+    before = spark.conf.get("spark.sql.session.timeZone")
+    try:
+        for zone in ("UTC", "America/Los_Angeles", "Asia/Tokyo"):
+            spark.conf.set("spark.sql.session.timeZone", zone)
+            rows = change_logs.business_rating_by_month(log).selectExpr("cast(month as string)", "review_count").collect()
+            assert [tuple(r) for r in rows] == [("2020-03-01", 1)]
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", before)
+
+
 def test_friendship_periods(spark):
     rng = random.Random(3)
     rows = [(rng.randrange(5), START + timedelta(days=rng.randrange(12)),

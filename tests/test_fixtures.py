@@ -76,13 +76,15 @@ def test_lines_split_and_repeated_change_nothing(spark):
 
 
 def test_bad_tokens_are_set_aside(spark):
-    g = lines(spark, [(1, "2,x9,3"), (2, "1, 3 "), (3, "1,2,99999999999999999999")])
+    g = lines(spark, [(1, "2,x9,3"), (2, "1, 3 ,3\r,3\n,"), (3, "1,2,99999999999999999999"), (4, None)])
     assert as_set(adjacency.rejected_tokens(g), "user_id", "token") == {
-        (1, "x9"), (2, " 3 "), (3, "99999999999999999999")
+        (1, "x9"), (2, " 3 "), (2, "3\r"), (2, "3\n"), (3, "99999999999999999999")
     }
+    # No job takes for an id what the list of unusable tokens has.
     assert as_set(adjacency.friend_edges(g), "user_id", "friend_id") == {
-        (1, 2), (1, 3), (2, 1), (2, 3), (3, 1), (3, 2)
+        (1, 2), (1, 3), (2, 1), (3, 1), (3, 2)
     }
+    assert {r.user_id: r.friends for r in adjacency.read_adjacency(g).collect()} == {1: [2, 3], 2: [1], 3: [1, 2], 4: []}
 
 
 # Profiles of G1's members 1-3; member 4 has none.

@@ -67,6 +67,37 @@ def test_triangle_estimate(spark, graph):
     assert abs(row.triangles_estimate - exact) <= 0.05 * exact
 
 
+def test_triangle_estimate_from_many_samples(spark, small_dir):
+    from circlekit.operators.approx import approx_triangle_count
+    from circlekit.sources import tables
+
+    lists = tables.friend_lists(spark, small_dir).persist()
+    exact = brute.triangles(brute.confirmed(brute.listed_sets(f"{small_dir}/friend_lists.parquet")))
+    # Nine tenths of the friendships are examined, and other ones for every seed.
+    found = [approx_triangle_count(lists, sample=20_000, seed=s).first().triangles_estimate for s in range(20)]
+    lists.unpersist()
+    assert len(set(found)) > 10
+    assert all(abs(estimate - exact) <= 0.05 * exact for estimate in found)
+
+
+def test_popular_members_in_blocks(spark, monkeypatch):
+    from circlekit.operators import iterative
+    from circlekit.sources import schemas
+
+    # Made up: one member is a friend of all others, and blocks hold three edges.
+    others = list(range(2, 32))
+    rows = [(1, ",".join(map(str, others))), *[(i, f"1,{i ^ 1}") for i in others]]
+    lists = spark.createDataFrame(rows, schemas.FRIEND_LISTS)
+    whole = iterative._graph
+    for job in (iterative.pagerank, iterative.k_core_numbers, iterative.label_propagation,
+                lambda lists: iterative.hop_distance(lists, 2)):
+        expected = sorted((row[0], round(row[1], 9)) for row in job(lists).collect())
+        monkeypatch.setattr(iterative, "_graph", lambda lists: whole(lists, block=3))
+        assert sorted((row[0], round(row[1], 9)) for row in job(lists).collect()) == expected
+        monkeypatch.undo()
+    assert not spark.sparkContext._jsc.getPersistentRDDs()
+
+
 def test_degree_quantiles_rank_bound(spark, graph):
     base, sets, adj = graph
     degrees = sorted(len(adj.get(u, ())) for u in sets)

@@ -133,3 +133,15 @@ def test_reviews_written_with_quarantine(spark, small_dir, workdir):
     reviews.write_reviews(rv, f"{workdir}/v", f"{workdir}/q")
     assert spark.read.parquet(f"{workdir}/v").count() + spark.read.parquet(f"{workdir}/q").count() == rv.count()
     assert set(spark.read.parquet(f"{workdir}/q").columns) >= {"reason", "stars"}
+
+
+def test_link_model_without_examples(spark):
+    from circlekit.operators import learning
+    from circlekit.sources import schemas
+
+    # Made-up friend lists too small to learn from.
+    two = spark.createDataFrame([(1, "2"), (2, "1")], schemas.FRIEND_LISTS)
+    row = learning.friend_link_holdout(two).first()
+    assert tuple(row) == (1, 0, 0, 0, None, None)
+    three = spark.createDataFrame([(1, "2"), (2, "1,3"), (3, "2")], schemas.FRIEND_LISTS)
+    assert [(r.user_a, r.user_b, r.score) for r in learning.friend_link_prediction(three).collect()] == [(1, 3, 0.5)]
