@@ -26,7 +26,7 @@ from circlekit.operators import (
 from circlekit.plans import reports, sql
 from circlekit.session import scratch_path
 from circlekit.sources import tables, text_files
-from circlekit.streaming import graph_streams, review_streams
+from circlekit.streaming import activity_streams, graph_streams, review_streams
 
 #: Files that a stream over a whole table takes at a time.
 FILES_PER_BATCH = 1000
@@ -479,6 +479,18 @@ def streaming_business_ratings(spark: SparkSession, base_dir: str) -> DataFrame:
     return review_streams.read_business_ratings(spark, f"{root}/table")
 
 
+def streaming_activity_sessions(spark: SparkSession, base_dir: str) -> DataFrame:
+    root = scratch_path(spark, "stream-sessions")
+    activity_streams.run_activity_sessions(
+        spark,
+        table=f"{root}/table",
+        checkpoint=f"{root}/checkpoint",
+        files_per_batch=FILES_PER_BATCH,
+        **tables.stream_files(spark, base_dir, "events"),
+    )
+    return activity_streams.read_activity_sessions(spark, f"{root}/table")
+
+
 def incremental_mutual_friend_counts(spark: SparkSession, base_dir: str) -> DataFrame:
     root = scratch_path(spark, "stream-mutual-counts")
     graph_streams.run_incremental_mutual_counts(

@@ -11,7 +11,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType, DoubleType, StringType, StructField, StructType
+from pyspark.sql.types import ArrayType, StringType, StructField, StructType
 
 from circlekit.operators.reviews import valid_reviews
 from circlekit.sources import sinks
@@ -24,14 +24,7 @@ DIRECTORY = StructType(
     ]
 )
 
-REVIEW_TABLE = StructType(
-    [
-        StructField("review_id", StringType()),
-        StructField("user_id", StringType()),
-        StructField("business_id", StringType()),
-        StructField("stars", DoubleType()),
-    ]
-)
+REVIEW_TABLE = "review_id string, user_id string, business_id string, stars double"
 
 
 def directory_records(businesses: DataFrame) -> DataFrame:
@@ -80,21 +73,16 @@ def _one_per_review(rows: DataFrame) -> DataFrame:
     return rows.withColumn("r", F.row_number().over(w)).where("r = 1").drop("r")
 
 
-def merge_reviews(current: DataFrame, batch: DataFrame) -> DataFrame:
-    """Upsert a batch of raw review rows into the table keyed by review_id.
+def merge_reviews_batch(spark: SparkSession, table: str, batch: DataFrame, version: int) -> None:
+    """Upsert a batch of raw review rows into the table keyed by review_id, as snapshot ``version``.
 
     Malformed rows are ignored (they belong to the quarantine); a valid
-    incoming row replaces the stored row with the same review_id.
+    incoming row replaces the stored row with the same review_id.  Only the
+    batch's own rows are written.
     """
-    incoming = _one_per_review(valid_reviews(batch))
-    kept = current.join(incoming.select("review_id"), "review_id", "left_anti")
-    return kept.unionByName(incoming.select(*REVIEW_TABLE.fieldNames()))
-
-
-def merge_reviews_batch(spark: SparkSession, table: str, batch: DataFrame, version: int) -> None:
-    current = sinks.read_snapshot(spark, table, REVIEW_TABLE, before=version)
-    sinks.publish_snapshot(merge_reviews(current, batch), table, version)
+    incoming = _one_per_review(valid_reviews(batch)).select("review_id", "user_id", "business_id", "stars")
+    sinks.publish_snapshot(incoming, table, version)
 
 
 def read_review_table(spark: SparkSession, table: str) -> DataFrame:
-    return sinks.read_snapshot(spark, table, REVIEW_TABLE)
+    return sinks.read_latest(spark, table, REVIEW_TABLE, "review_id")

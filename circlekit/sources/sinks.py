@@ -10,13 +10,17 @@ in full by one Spark job, and Spark's file committer leaves ``_SUCCESS`` only
 once the job commits, so readers take the highest committed snapshot and never
 see a half-written one.  Running step ``n`` again writes a new attempt and
 never touches a committed one; a failed step leaves the table as it was.
+
+A large table of which each step changes a part publishes only that part.  Its
+rows are then those of the newest snapshot that has their key
+(:func:`read_latest`).
 """
 
 from __future__ import annotations
 
 import re
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 
@@ -133,3 +137,20 @@ def next_attempt(spark: SparkSession, table: str, version: int) -> str:
 def publish_snapshot(df: DataFrame, table: str, version: int) -> None:
     """Write ``df`` as a new attempt at snapshot ``version``; it counts once it commits."""
     df.write.parquet(next_attempt(df.sparkSession, table, version))
+
+
+def read_parts(spark: SparkSession, table: str, schema: str, before: int | None = None) -> DataFrame:
+    """Rows of all committed snapshots, with the ``version`` that brought them; one attempt of each counts."""
+    newest = {v: a for v, a in attempts(spark, table) if before is None or v < before}
+    if not newest:
+        return spark.createDataFrame([], f"{schema}, version bigint")
+    version = F.regexp_extract("_metadata.file_path", r"/v=(\d+)\.\d+/[^/]*$", 1).cast("bigint")
+    return spark.read.schema(schema).parquet(
+        *[snapshot_path(table, *found) for found in newest.items()]).select("*", version.alias("version"))
+
+
+def read_latest(spark: SparkSession, table: str, schema: str, key: str, before: int | None = None) -> DataFrame:
+    """For every value of ``key``, the rows of the newest snapshot that has it."""
+    newest = F.max("version").over(Window.partitionBy(*key.split()))
+    return read_parts(spark, table, schema, before).withColumn("newest", newest).where(
+        "version = newest").drop("version", "newest")

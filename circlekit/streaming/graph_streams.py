@@ -1,42 +1,29 @@
 """Mutual friend counts kept current while adjacency lines keep arriving.
 
-Lines arrive as Parquet files; each micro-batch (``foreachBatch``):
+Lines arrive as Parquet files.  Spark's streaming state remembers the listings
+seen so far, so a micro-batch brings each listing once, whatever is repeated.
+Every batch (``foreachBatch``) then
 
-1. finds the listings that no earlier batch stored, and stores them;
+1. stores its new listings;
 2. takes the members whose listed sets thereby grew, and their confirmed
    friends: only these pairs' counts can have changed, including pairs that the
    batch completed;
-3. counts those pairs anew from the full lists of both members;
-4. puts the counts into the result table, keyed by (user_a, user_b).
+3. counts those pairs anew from the full lists of both members and publishes them.
 
-Listings and results are kept in buckets, and a batch reads only those of the
-members concerned.  A repeated line adds no new listing, so it changes nothing;
-a batch replayed after a restart gives the same result.
+A batch replayed after a restart publishes the same rows again, and one copy counts.
 """
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import LongType, StructField, StructType
 
 from circlekit.operators import adjacency
 from circlekit.operators.mutual import common_neighbor_counts
-from circlekit.sources import buckets, schemas
+from circlekit.sources import schemas, sinks
 
-EDGES = StructType(
-    [
-        StructField("user_id", LongType()),
-        StructField("friend_id", LongType()),
-    ]
-)
-COUNTS = StructType(
-    [
-        StructField("user_a", LongType()),
-        StructField("user_b", LongType()),
-        StructField("mutual_count", LongType()),
-    ]
-)
+EDGES = "user_id bigint, friend_id bigint"
+COUNTS = "user_a bigint, user_b bigint, mutual_count bigint"
 
 
 def adjacency_stream(
@@ -52,31 +39,20 @@ def adjacency_stream(
     )
 
 
-def _mutual_batch(batch: DataFrame, batch_id: int, table: str) -> None:
-    spark = batch.sparkSession
-    path = f"{table}/edges"
-    arrived = adjacency.friend_edges(batch)
-    own = buckets.buckets_of(arrived, "user_id")
-    earlier = buckets.read_log(spark, path, EDGES, before=batch_id, only=own)
-    fresh = arrived.join(earlier, ["user_id", "friend_id"], "left_anti").persist()
-    buckets.append_log(fresh, path, batch_id, "user_id")
-
-    grown = fresh.select("user_id").distinct()
-    listed = earlier.join(grown, "user_id", "left_semi").unionByName(fresh)
-    theirs = buckets.buckets_of(listed, "friend_id")
-    lists = buckets.read_log(spark, path, EDGES, before=batch_id, only=own | theirs).unionByName(fresh)
+def _mutual_batch(fresh: DataFrame, batch_id: int, table: str) -> None:
+    """Publish the counts that the new listings ``fresh`` change."""
+    spark = fresh.sparkSession
+    sinks.publish_snapshot(fresh, f"{table}/edges", batch_id)
+    stored = sinks.read_parts(spark, f"{table}/edges", EDGES, before=batch_id + 1)
+    lists = stored.select("user_id", "friend_id")
+    grown = stored.where(F.col("version") == batch_id).select("user_id").distinct()
     back = lists.select(F.col("user_id").alias("friend_id"), F.col("friend_id").alias("user_id"))
-    touched = listed.join(back, ["user_id", "friend_id"], "left_semi").select(
-        F.least("user_id", "friend_id").alias("user_a"), F.greatest("user_id", "friend_id").alias("user_b")
-    ).distinct().persist()
-    recomputed = common_neighbor_counts(touched, lists)
-
-    def replace(current: DataFrame) -> DataFrame:
-        return current.join(touched, ["user_a", "user_b"], "left_anti").unionByName(recomputed)
-
-    buckets.merge_rows(touched, f"{table}/counts", COUNTS, batch_id, ["user_a", "user_b"], replace)
-    touched.unpersist()
-    fresh.unpersist()
+    touched = (
+        lists.join(grown, "user_id", "left_semi").join(back, ["user_id", "friend_id"], "left_semi")
+        .select(F.least("user_id", "friend_id").alias("user_a"), F.greatest("user_id", "friend_id").alias("user_b"))
+        .distinct()
+    )
+    sinks.publish_snapshot(common_neighbor_counts(touched, lists), f"{table}/counts", batch_id)
 
 
 def run_incremental_mutual_counts(
@@ -88,7 +64,7 @@ def run_incremental_mutual_counts(
     files_per_batch: int = 1,
     available_now: bool = True,
 ):
-    stream = adjacency_stream(spark, source, files, files_per_batch)
+    stream = adjacency.listed_edges(adjacency_stream(spark, source, files, files_per_batch)).dropDuplicates()
     writer = stream.writeStream.foreachBatch(
         lambda df, i: _mutual_batch(df, i, table)
     ).option("checkpointLocation", checkpoint)
@@ -99,4 +75,4 @@ def run_incremental_mutual_counts(
 
 
 def read_mutual_counts(spark: SparkSession, table: str) -> DataFrame:
-    return buckets.read_rows(spark, f"{table}/counts", COUNTS)
+    return sinks.read_latest(spark, f"{table}/counts", COUNTS, "user_a user_b")

@@ -8,17 +8,20 @@ an unfinished micro-batch with the same batch id and the same rows.
 * ``location_ratings`` is a stream-static semi-join followed by a streaming
   ``dropDuplicates``; Spark's state store remembers the triples already
   emitted and the file sink's commit log makes each output file appear once.
-* ``review_counts``, ``top_reviewed`` and ``business_ratings`` use
-  ``foreachBatch``: what a batch writes is numbered by its batch id and builds
-  on what earlier batches wrote, so a replayed batch gives the same result.
-  Their tables are kept in buckets, and a batch reads and rewrites only those
-  that its own keys fall into.
+* ``review_counts``, ``top_reviewed`` and ``business_ratings`` keep their totals
+  in Spark's streaming state, spread over all shuffle partitions.  A micro-batch
+  yields the totals that it changed, and ``foreachBatch`` only publishes them,
+  numbered by the batch, so a replayed batch gives the same table.
 """
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+
+import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 from pyspark.sql.types import DoubleType, LongType, StringType, StructField, StructType
 
 from circlekit.functions.cleaning import review_reason
@@ -28,21 +31,9 @@ from circlekit.operators.reviews import (
     read_businesses,
     valid_reviews,
 )
-from circlekit.sources import buckets, schemas, sinks
+from circlekit.sources import schemas, sinks
 
-COUNTS = StructType(
-    [
-        StructField("business_id", StringType()),
-        StructField("review_count", LongType()),
-        StructField("reviewer_count", LongType()),
-    ]
-)
-SEEN_PAIRS = StructType(
-    [
-        StructField("business_id", StringType()),
-        StructField("user_id", StringType()),
-    ]
-)
+COUNTS = "business_id string, review_count bigint, reviewer_count bigint"
 LOCATION_ROWS = StructType(
     [
         StructField("user_id", StringType()),
@@ -58,7 +49,7 @@ TOP = StructType(
         StructField("number_rated", LongType()),
     ]
 )
-REVIEW_STATES = "review_id string, changed_at timestamp, change_id bigint, business_id string, stars double"
+CHANGES = "changed_at timestamp, change_id bigint, business_id string, stars double"
 RATINGS = "business_id string, review_count bigint, total_stars double"
 
 
@@ -121,33 +112,24 @@ def run_location_ratings(
 # --- per-business review and reviewer counts ----------------------------------
 
 
-def _count_batch(batch: DataFrame, batch_id: int, table: str, quarantine: str) -> None:
-    spark = batch.sparkSession
-    reason = review_reason(F.col("user_id"), F.col("business_id"), F.col("stars"))
-    rejected = batch.select("*", reason.alias("reason")).where(F.col("reason").isNotNull())
-    rejected.write.mode("overwrite").parquet(f"{quarantine}/batch={batch_id}")
-
-    valid = valid_reviews(batch)
-    pairs = valid.select("business_id", "user_id").distinct()
-    # Both ids are the key here, which spreads the reviewers of a popular business.
-    touched = buckets.buckets_of(pairs, "business_id", "user_id")
-    seen = buckets.read_log(spark, f"{table}/seen_pairs", SEEN_PAIRS, before=batch_id, only=touched)
-    fresh = pairs.join(seen, ["business_id", "user_id"], "left_anti").persist()
-    buckets.append_log(fresh, f"{table}/seen_pairs", batch_id, "business_id", "user_id")
-    delta = (
-        valid.select("business_id", F.lit(1).alias("r"), F.lit(0).alias("u"))
-        .unionByName(fresh.select("business_id", F.lit(0).alias("r"), F.lit(1).alias("u")))
-        .groupBy("business_id")
-        .agg(F.sum("r").cast("bigint").alias("review_count"),
-             F.sum("u").cast("bigint").alias("reviewer_count"))
+def review_totals(stream: DataFrame) -> DataFrame:
+    """Valid reviews and distinct reviewers per business, over all that has arrived.
+
+    A reviewer counts with the first review of a business; Spark remembers the pairs.
+    """
+    valid = valid_reviews(stream)
+    reviewers = valid.select("business_id", "user_id").dropDuplicates()
+    return (
+        valid.select("business_id", F.lit(1).alias("reviews"), F.lit(0).alias("reviewers"))
+        .unionByName(reviewers.select("business_id", F.lit(0).alias("reviews"), F.lit(1).alias("reviewers")))
+        .groupBy("business_id").agg(F.sum("reviews").alias("review_count"), F.sum("reviewers").alias("reviewer_count"))
     )
 
-    def add(current: DataFrame) -> DataFrame:
-        return current.unionByName(delta).groupBy("business_id").agg(
-            F.sum("review_count").alias("review_count"), F.sum("reviewer_count").alias("reviewer_count"))
 
-    buckets.merge_rows(valid, f"{table}/counts", COUNTS, batch_id, ["business_id"], add)
-    fresh.unpersist()
+def rejected_reviews(stream: DataFrame) -> DataFrame:
+    """Malformed rows, each with the reason."""
+    reason = review_reason(F.col("user_id"), F.col("business_id"), F.col("stars"))
+    return stream.withColumn("reason", reason).where("reason is not null")
 
 
 def run_review_counts(
@@ -160,23 +142,21 @@ def run_review_counts(
     files_per_batch: int = 1,
     available_now: bool = True,
 ):
-    """Keep per-business counts current; invalid rows go to ``quarantine``.
-
-    New (business, reviewer) pairs are found by an anti-join against the
-    pairs stored by earlier batches, so a reviewer is counted once however
-    many batches it appears in; each batch stores only its own new pairs.
-    """
+    """Keep per-business counts current; a second query writes invalid rows to ``quarantine``."""
     stream = review_stream(spark, source, files, files_per_batch)
-    writer = (
-        stream.writeStream.foreachBatch(
-            lambda df, i: _count_batch(df, i, table, quarantine)
-        ).option("checkpointLocation", checkpoint)
-    )
-    return _run(writer, available_now)
+    _run(rejected_reviews(stream).writeStream.format("parquet").option("path", quarantine)
+         .option("checkpointLocation", f"{checkpoint}/quarantine"), available_now)
+    return _run(_publish(review_totals(stream), f"{table}/counts", f"{checkpoint}/counts"), available_now)
+
+
+def _publish(totals: DataFrame, table: str, checkpoint: str):
+    """Publish the totals that each batch changes."""
+    return totals.writeStream.outputMode("update").foreachBatch(
+        lambda df, i: sinks.publish_snapshot(df, table, i)).option("checkpointLocation", checkpoint)
 
 
 def read_review_counts(spark: SparkSession, table: str) -> DataFrame:
-    return buckets.read_rows(spark, f"{table}/counts", COUNTS)
+    return sinks.read_latest(spark, f"{table}/counts", COUNTS, "business_id")
 
 
 # --- the published top ten ------------------------------------------------------
@@ -237,33 +217,30 @@ def read_top_reviewed(spark: SparkSession, table: str) -> DataFrame:
 # --- current ratings from a log of changes -----------------------------------------
 
 
-def _ratings_batch(batch: DataFrame, batch_id: int, table: str) -> None:
-    """Move each review that the batch changes from its old rating to its new one."""
-    spark = batch.sparkSession
-    state = ["changed_at", "change_id", "business_id", "stars"]
-    last = batch.groupBy("review_id").agg(F.max(F.struct(*state)).alias("new"))
-    stored = buckets.read_rows(spark, f"{table}/reviews", REVIEW_STATES, before=batch_id,
-                               only=buckets.buckets_of(last, "review_id"))
-    order = lambda side: F.struct(F.col(f"{side}.changed_at"), F.col(f"{side}.change_id"))
-    moved = (
-        last.join(stored.select("review_id", F.struct(*state).alias("old")), "review_id", "left")
-        .where(F.col("old").isNull() | (order("new") > order("old"))).persist()
-    )
-    sides = [moved.select(f"{side}.business_id", F.lit(sign).alias("sign"), f"{side}.stars").where("stars is not null")
-             for side, sign in (("new", 1), ("old", -1))]
-    change = sides[0].unionByName(sides[1]).groupBy("business_id").agg(
-        F.sum("sign").alias("review_count"), F.sum(F.col("sign") * F.col("stars")).alias("total_stars"))
+def _move(key: tuple, batches: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
+    """Take a review's old rating off its business and add the new one, if the latest change is among ``batches``."""
+    old = state.get if state.exists else None
+    new = old
+    for batch in batches:
+        for row in batch[["changed_at", "change_id", "business_id", "stars"]].itertuples(index=False):
+            change = (row.changed_at.to_pydatetime(), int(row.change_id), row.business_id,
+                      None if pd.isna(row.stars) else float(row.stars))
+            if new is None or change[:2] > tuple(new[:2]):
+                new = change
+    if new is not old:
+        state.update(new)
+        yield pd.DataFrame([(side[2], sign, sign * side[3]) for side, sign in ((old, -1), (new, 1))
+                            if side is not None and side[3] is not None],
+                           columns=["business_id", "review_count", "total_stars"])
 
-    def replace(current: DataFrame) -> DataFrame:
-        return current.join(moved, "review_id", "left_anti").unionByName(moved.select("review_id", "new.*"))
 
-    def add(current: DataFrame) -> DataFrame:
-        return current.unionByName(change).groupBy("business_id").agg(
-            F.sum("review_count").alias("review_count"), F.sum("total_stars").alias("total_stars"))
+def rating_moves(changes: DataFrame) -> DataFrame:
+    """What each change of a review adds to its business's number of reviews and sum of stars.
 
-    buckets.merge_rows(moved, f"{table}/reviews", REVIEW_STATES, batch_id, ["review_id"], replace)
-    buckets.merge_rows(change, f"{table}/ratings", RATINGS, batch_id, ["business_id"], add)
-    moved.unpersist()
+    Spark keeps the latest change of every review as its state.
+    """
+    return changes.groupBy("review_id").applyInPandasWithState(
+        _move, RATINGS, CHANGES, "append", GroupStateTimeout.NoTimeout)
 
 
 def run_business_ratings(
@@ -278,15 +255,19 @@ def run_business_ratings(
     """Keep every business's current rating while reviews are written, altered and withdrawn.
 
     The stream is a log of changes in any order.  Each review's latest change
-    is stored, so a late change has no effect and none is too late to count.
+    counts, so a late one has no effect and none is too late to count.  One query
+    turns changes into moves of ratings, and a second adds them up by business.
     """
-    stream = review_stream(spark, source, files, files_per_batch, schemas.REVIEW_LOG)
-    writer = stream.writeStream.foreachBatch(lambda df, i: _ratings_batch(df, i, table)).option(
-        "checkpointLocation", checkpoint)
-    return _run(writer, available_now)
+    changes = review_stream(spark, source, files, files_per_batch, schemas.REVIEW_LOG)
+    moves = f"{table}/moves"
+    _run(rating_moves(changes).writeStream.format("parquet").option("path", moves)
+         .option("checkpointLocation", f"{checkpoint}/moves"), available_now)
+    totals = spark.readStream.schema(RATINGS).parquet(moves).groupBy("business_id").agg(
+        F.sum("review_count").alias("review_count"), F.sum("total_stars").alias("total_stars"))
+    return _run(_publish(totals, f"{table}/ratings", f"{checkpoint}/ratings"), available_now)
 
 
 def read_business_ratings(spark: SparkSession, table: str) -> DataFrame:
     """Businesses with at least one review that is not withdrawn."""
-    rated = buckets.read_rows(spark, f"{table}/ratings", RATINGS).where("review_count > 0")
+    rated = sinks.read_latest(spark, f"{table}/ratings", RATINGS, "business_id").where("review_count > 0")
     return rated.select("business_id", "review_count", (F.col("total_stars") / F.col("review_count")).alias("average_stars"))

@@ -8,13 +8,15 @@ batch answer over all rows.
 from __future__ import annotations
 
 import os
+import random
+from datetime import datetime, timedelta
 
 import pytest
 from pyspark.sql import functions as F
 
-from circlekit.operators import change_logs, directory, mutual, reviews
-from circlekit.sources import buckets, schemas, sinks, tables
-from circlekit.streaming import graph_streams, review_streams
+from circlekit.operators import adjacency, change_logs, directory, mutual, reviews
+from circlekit.sources import schemas, sinks, tables
+from circlekit.streaming import activity_streams, graph_streams, review_streams
 
 
 def _slices(df, folder: str, parts: int, key: str) -> list[str]:
@@ -60,15 +62,15 @@ def test_review_counts_survive_restart(spark, small_dir, workdir):
     assert quarantined == reviews.review_quarantine(raw).count()
 
 
-def test_review_count_batch_replay_is_idempotent(spark, small_dir, workdir):
-    raw = tables.reviews(spark, small_dir)
-    table, quarantine = f"{workdir}/t", f"{workdir}/q"
-    review_streams._count_batch(raw, 0, table, quarantine)
-    review_streams._count_batch(raw, 0, table, quarantine)
-    got = review_streams.read_review_counts(spark, table)
-    want = reviews.review_counts_per_business(raw)
-    cols = ("business_id", "review_count", "reviewer_count")
-    assert _rows(got, *cols) == _rows(want, *cols)
+def test_replayed_batch_counts_once(spark, workdir):
+    table = f"{workdir}/t"
+    # Made-up totals: batch 1 changes b1 only and runs again after a failure.
+    for version, rows in ((0, [("b1", 1), ("b2", 1)]), (1, [("b1", 2)]), (1, [("b1", 2)])):
+        sinks.publish_snapshot(spark.createDataFrame(rows, "id string, n long"), table, version)
+    os.makedirs(sinks.snapshot_path(table, 2))  # an aborted write leaves no _SUCCESS
+    assert _rows(sinks.read_latest(spark, table, "id string, n long", "id"), "id", "n") == [("b1", 2), ("b2", 1)]
+    assert _rows(sinks.read_parts(spark, table, "id string, n long"), "version", "id") == [
+        (0, "b1"), (0, "b2"), (1, "b1")]
 
 
 def test_location_ratings_emitted_once(spark, small_dir, workdir):
@@ -119,9 +121,10 @@ def test_incremental_mutual_counts(spark, small_dir, workdir):
 
 def test_mutual_counts_of_a_batch_after_a_replayed_one(spark, small_dir, workdir):
     lines = tables.friend_lists(spark, small_dir)
-    half = F.pmod(F.xxhash64("friends"), F.lit(2))
+    edges = adjacency.friend_edges(lines)
+    half = F.pmod(F.xxhash64("user_id", "friend_id"), F.lit(2))
     for batch in (0, 0, 1):
-        graph_streams._mutual_batch(lines.where(half == batch), batch, f"{workdir}/t")
+        graph_streams._mutual_batch(edges.where(half == batch), batch, f"{workdir}/t")
     cols = ("user_a", "user_b", "mutual_count")
     got = graph_streams.read_mutual_counts(spark, f"{workdir}/t")
     assert _rows(got, *cols) == _rows(mutual.mutual_friend_counts(lines), *cols)
@@ -147,35 +150,51 @@ def test_business_ratings_follow_changes(spark, small_dir, workdir):
 
     got = rounded(review_streams.read_business_ratings(spark, args["table"]))
     assert got == rounded(want)
-    review_streams._ratings_batch(spark.read.parquet(slices[1]), 2, args["table"])  # runs again
-    assert len(rounded(review_streams.read_business_ratings(spark, args["table"]))) == len(got)
 
 
 def test_business_without_reviews_disappears(spark, workdir):
     # Made-up changes: the only review of b1 is withdrawn, then an older change arrives.
     rows = [[(1, "2020-01-01", "r1", "b1", 4.0), (2, "2020-01-01", "r2", "b2", 2.0)],
             [(4, "2020-01-03", "r1", "b1", None)], [(3, "2020-01-02", "r1", "b1", 5.0)]]
+    watched = f"{workdir}/incoming"
     for i, changes in enumerate(rows):
         batch = spark.createDataFrame(changes, "change_id long, day string, review_id string, business_id string, stars double")
-        review_streams._ratings_batch(batch.withColumn("changed_at", F.to_timestamp("day")), i, f"{workdir}/t")
+        batch.withColumn("changed_at", F.to_timestamp("day")).coalesce(1).write.parquet(f"{workdir}/slices/{i}")
+        _arrive(spark, f"{workdir}/slices/{i}", watched)
+        review_streams.run_business_ratings(spark, watched, f"{workdir}/t", f"{workdir}/c")
     got = review_streams.read_business_ratings(spark, f"{workdir}/t")
     assert _rows(got, "business_id", "review_count", "average_stars") == [("b2", 1, 2.0)]
 
 
-def test_batch_rewrites_only_its_own_buckets(spark, workdir):
-    table = f"{workdir}/t"
-    # Made-up reviews of 300 businesses, then one more review.
-    many = spark.createDataFrame([(f"r{i}", "u1", f"b{i}", "4") for i in range(300)], schemas.REVIEWS)
-    one = spark.createDataFrame([("r", "u2", "b7", "3")], schemas.REVIEWS)
-    review_streams._count_batch(many, 0, table, f"{workdir}/q")
-    before = buckets.current_buckets(spark, f"{table}/counts")
-    review_streams._count_batch(one, 1, table, f"{workdir}/q")
-    after = buckets.current_buckets(spark, f"{table}/counts")
-    assert len(before) == len(after) > 50
-    assert [b for b in after if after[b] != before[b]] == list(buckets.buckets_of(one, "business_id"))
-    counts = {r.business_id: (r.review_count, r.reviewer_count)
-              for r in review_streams.read_review_counts(spark, table).collect()}
-    assert len(counts) == 300 and counts["b7"] == (2, 2) and counts["b8"] == (1, 1)
+def plain_sessions(rows) -> list[tuple]:
+    """(user, start, end, number of events) from (event, time, user) rows."""
+    found: list[tuple] = []
+    for user, at in sorted((u, t) for _, t, u in {r for r in rows if r[1] is not None and r[2] is not None}):
+        if found and found[-1][0] == user and at - found[-1][2] < timedelta(hours=24):
+            found[-1] = (user, found[-1][1], at, found[-1][3] + 1)
+        else:
+            found.append((user, at, at, 1))
+    return found
+
+
+def test_sessions_whatever_the_order(spark, workdir):
+    # Made-up events; some come twice, some lack a user or a time, and pauses of just 24 hours occur.
+    rng = random.Random(8)
+    rows = [(i, datetime(2024, 1, 1) + timedelta(hours=rng.randrange(24 * 60)) if i % 50 else None,
+             rng.choice([1, 1, 1, 2, 3, 4, None])) for i in range(300)]
+    rows += rng.sample(rows, 60) + [(0, datetime(2024, 2, 1), 9), (0, datetime(2024, 2, 2), 9)]
+    rng.shuffle(rows)
+    watched, args = f"{workdir}/incoming", (f"{workdir}/t", f"{workdir}/c")
+    for i in range(4):
+        part = spark.createDataFrame(rows[i::4], "event_id long, ts timestamp_ntz, user_id long")
+        part.coalesce(1).write.parquet(f"{workdir}/slices/{i}")
+        _arrive(spark, f"{workdir}/slices/{i}", watched)
+        if i % 2:  # the job restarts in between
+            activity_streams.run_activity_sessions(spark, watched, *args)
+    columns = ("user_id", "started_at", "ended_at", "event_count")
+    assert _rows(activity_streams.read_activity_sessions(spark, args[0]), *columns) == plain_sessions(rows)
+    table = spark.createDataFrame(rows, "event_id long, ts timestamp_ntz, user_id long")
+    assert _rows(activity_streams.activity_sessions(table), *columns) == plain_sessions(rows)
 
 
 def test_directory_merge_is_idempotent_and_order_free(spark, small_dir, workdir):
