@@ -16,7 +16,7 @@ STAR_TEXT = r"^[0-9]+(\.[0-9]+)?$"
 # Leading or trailing white space.
 OUTER_SPACE = r"^\s+|\s+$"
 # The end of a well-formed business address: ', ST 12345'.
-STATE_ZIP_TAIL = r", ([A-Z]{2}) ([0-9]{5})$"
+STATE_ZIP_TAIL = r", ([A-Z]{2}) ([0-9]{5})\z"
 
 # Reasons a review row is rejected, in the order they are tested.
 REVIEW_REASONS = ["empty_user", "empty_business", "missing_stars", "bad_stars", "out_of_range"]

@@ -21,7 +21,9 @@ from circlekit.operators import (
     mutual,
     profiles,
     quality,
+    review_patterns,
     reviews,
+    similar_addresses,
 )
 from circlekit.plans import reports, sql
 from circlekit.session import scratch_path
@@ -640,6 +642,14 @@ def profile_rows_rejected(spark: SparkSession, base_dir: str) -> DataFrame:
     return profiles.rejected_profiles(tables.profiles(spark, base_dir))
 
 
+def ratings_by_place_and_category(spark: SparkSession, base_dir: str) -> DataFrame:
+    return reviews.ratings_by_place_and_category(tables.reviews(spark, base_dir), tables.businesses(spark, base_dir))
+
+
+def similar_business_addresses(spark: SparkSession, base_dir: str) -> DataFrame:
+    return similar_addresses.similar_business_addresses(tables.businesses(spark, base_dir))
+
+
 # --- dated changes -------------------------------------------------------------
 
 
@@ -657,3 +667,16 @@ def business_rating_by_month(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def friendship_periods(spark: SparkSession, base_dir: str) -> DataFrame:
     return change_logs.friendship_periods(spark.read.parquet(tables.table_path(base_dir, "friend_line_log")))
+
+
+def mutual_friends_when_befriended(spark: SparkSession, base_dir: str) -> DataFrame:
+    return change_logs.mutual_friends_when_befriended(
+        spark.read.parquet(tables.table_path(base_dir, "friend_line_log")))
+
+
+def business_rating_turns(spark: SparkSession, base_dir: str) -> DataFrame:
+    return review_patterns.business_rating_turns(spark.read.parquet(tables.table_path(base_dir, "review_log")))
+
+
+def reviewer_rings(spark: SparkSession, base_dir: str) -> DataFrame:
+    return review_patterns.reviewer_rings(spark.read.parquet(tables.table_path(base_dir, "review_log")))

@@ -192,6 +192,33 @@ def review_counts_by_zip(reviews: DataFrame, businesses: DataFrame) -> DataFrame
     )
 
 
+def ratings_by_place_and_category(reviews: DataFrame, businesses: DataFrame) -> DataFrame:
+    """Businesses, reviews and mean rating by state, zip code and category, with all subtotals.
+
+    A null sets no condition, so the row of three nulls covers all businesses.  A
+    business can have several areas and categories but counts once in each row.
+    That rules out Spark's own cube, which would count it once per area.  Reviews are added up per
+    business first, so a popular business is one row when combinations are counted.
+    """
+    state, zipcode = address_state(F.col("full_address")), address_zipcode(F.col("full_address"))
+    kinds = businesses.groupBy("business_id").agg(
+        F.collect_set(F.when(state.isNotNull(), F.struct(state.alias("state"), zipcode.alias("zipcode")))).alias("areas"),
+        F.flatten(F.collect_set(category_names(F.col("categories")))).alias("categories"),
+    )
+    no = F.lit(None).cast("string")
+    place = lambda state, zipcode: F.struct(state.alias("state"), zipcode.alias("zipcode"))
+    places = F.flatten(F.transform("areas", lambda a: F.array(
+        place(a["state"], a["zipcode"]), place(a["state"], no), place(no, a["zipcode"]))))
+    kinds = kinds.select(
+        "business_id", F.explode(F.array_distinct(F.concat(places, F.array(place(no, no))))).alias("place"), "categories",
+    ).select("business_id", "place.*", F.explode(F.array_distinct(F.concat("categories", F.array(no)))).alias("category"))
+    return kinds.join(_per_business_totals(reviews), "business_id", "left").groupBy("state", "zipcode", "category").agg(
+        F.count(F.lit(1)).alias("business_count"),
+        F.coalesce(F.sum("n"), F.lit(0)).cast("bigint").alias("review_count"),
+        (F.sum("s") / F.sum("n")).alias("average_stars"),
+    )
+
+
 def businesses_in_location(businesses: DataFrame, location: str = DEFAULT_LOCATION) -> DataFrame:
     """Distinct directory rows whose address contains ``location`` (case-sensitive)."""
     return read_businesses(businesses).where(F.col("full_address").contains(location))

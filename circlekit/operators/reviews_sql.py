@@ -312,3 +312,64 @@ BUSINESS_RECOMMENDATIONS = _with(
 SELECT user_id, rank, business_id, score, liked_id AS because_business_id FROM ranked WHERE rank <= 10
 """
 )
+
+RATINGS_BY_PLACE_AND_CATEGORY = _with(r"""
+, per AS (SELECT business_id, count(*) AS n, sum(stars) AS s FROM vr GROUP BY 1),
+areas AS (
+  SELECT business_id, regexp_extract(full_address, ', ([A-Z]{2}) [0-9]{5}$', 1) AS state, right(full_address, 5) AS zipcode
+  FROM businesses WHERE regexp_matches(full_address, ', [A-Z]{2} [0-9]{5}$')
+),
+places AS (
+  SELECT business_id, state, zipcode FROM areas UNION SELECT business_id, state, NULL FROM areas
+  UNION SELECT business_id, NULL, zipcode FROM areas UNION SELECT business_id, NULL, NULL FROM businesses
+),
+pieces AS (
+  SELECT business_id, unnest(string_split(regexp_replace(regexp_replace(categories, '^List\(', ''), '\)$', ''), ', ')) AS category
+  FROM businesses
+),
+kinds AS (
+  SELECT business_id, category FROM pieces WHERE category <> '' UNION SELECT business_id, NULL FROM businesses
+)
+SELECT state, zipcode, category, count(*) AS business_count, CAST(coalesce(sum(n), 0) AS BIGINT) AS review_count,
+       sum(s) / sum(n) AS average_stars
+FROM places JOIN kinds USING (business_id) LEFT JOIN per USING (business_id)
+GROUP BY state, zipcode, category
+""")
+
+SIMILAR_BUSINESS_ADDRESSES = """
+WITH addresses AS (
+  SELECT DISTINCT business_id, full_address, lower(replace(full_address, ' ', '')) AS text FROM businesses
+),
+cut AS (
+  SELECT business_id, full_address,
+         list_distinct([substring(text, i, 3) for i in range(1, length(text) - 1)]) AS runs
+  FROM addresses WHERE length(text) >= 3
+),
+compared AS (
+  SELECT a.business_id AS business_a, b.business_id AS business_b, a.full_address AS address_a, b.full_address AS address_b,
+         len(list_intersect(a.runs, b.runs)) AS common, len(a.runs) + len(b.runs) AS sizes
+  FROM cut a JOIN cut b ON a.business_id < b.business_id
+),
+alike AS (SELECT *, common / (sizes - common) AS similarity FROM compared WHERE common / (sizes - common) >= 0.7)
+SELECT business_a, business_b, similarity, address_a, address_b FROM alike
+QUALIFY row_number() OVER (PARTITION BY business_a, business_b ORDER BY similarity DESC, address_a, address_b) = 1
+"""
+
+BUSINESS_RATING_TURNS = """
+WITH last AS (
+  SELECT review_id, min(changed_at) AS posted, max_by(business_id, (changed_at, change_id)) AS business_id,
+         arg_max_null(stars, (changed_at, change_id)) AS stars
+  FROM review_log GROUP BY review_id
+),
+counted AS (SELECT * FROM last WHERE stars IS NOT NULL),
+sides AS (
+  SELECT m.business_id, m.posted, count(*) FILTER (r.posted < m.posted) AS n0, count(*) FILTER (r.posted >= m.posted) AS n1,
+         avg(r.stars) FILTER (r.posted < m.posted) AS a0, avg(r.stars) FILTER (r.posted >= m.posted) AS a1,
+         coalesce(var_pop(r.stars) FILTER (r.posted < m.posted), 0) AS v0, var_pop(r.stars) FILTER (r.posted >= m.posted) AS v1
+  FROM (SELECT DISTINCT business_id, posted FROM counted) m JOIN counted r USING (business_id)
+  GROUP BY m.business_id, m.posted
+)
+SELECT business_id, posted AS turned_at, n0 AS reviews_before, a0 AS average_before, n1 AS reviews_after, a1 AS average_after
+FROM sides WHERE n0 >= 10 AND n1 >= 10
+QUALIFY row_number() OVER (PARTITION BY business_id ORDER BY round(n0 * v0 + n1 * v1, 7), posted) = 1
+"""

@@ -4,11 +4,12 @@ from __future__ import annotations
 
 import math
 from collections import Counter
+from datetime import datetime, timezone
 from decimal import Decimal
 
 import duckdb
 
-RAW_TABLES = ["friend_lists", "profiles", "businesses", "reviews", "reviewers"]
+RAW_TABLES = ["friend_lists", "profiles", "businesses", "reviews", "reviewers", "review_log"]
 
 
 def duck_rows(sql: str, base_dir: str) -> tuple[list[str], list[tuple]]:
@@ -27,6 +28,8 @@ def duck_rows(sql: str, base_dir: str) -> tuple[list[str], list[tuple]]:
 def _norm(v):
     if isinstance(v, bool) or v is None:
         return v
+    if isinstance(v, datetime) and v.tzinfo:
+        return v.astimezone(timezone.utc).replace(tzinfo=None)
     if isinstance(v, Decimal):
         v = float(v)
     if isinstance(v, float):

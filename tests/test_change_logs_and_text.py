@@ -11,7 +11,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from circlekit import jobs
-from circlekit.operators import adjacency, change_logs, iterative, metrics, pairs
+from circlekit.operators import adjacency, change_logs, iterative, metrics, pairs, review_patterns
 from circlekit.sources import tables, text_files
 
 START = datetime(2020, 1, 30)
@@ -175,3 +175,54 @@ def test_streams_read_tables_stored_as_folders(spark, small_dir, workdir, name,
         *[c for c in got.columns if batch is None or c in getattr(jobs, batch)(spark, small_dir).columns])
     assert got.count() > 0
     assert sorted(map(str, got.select(same.columns).collect())) == sorted(map(str, same.collect()))
+
+
+def test_mutual_friends_when_befriended(spark):
+    # Made-up friend lists, some of them at the same moment.
+    rng = random.Random(9)
+    rows = [(u, START + timedelta(days=rng.randrange(15)), rng.sample(range(7), rng.randrange(7))) for u in range(7)
+            for _ in range(6)]
+    rows += rows[:9]
+    lists = {}
+    for user, at, friends in rows:
+        lists.setdefault(user, {}).setdefault(at, set()).update(friends)
+
+    def friends_at(day):
+        """Pairs who are friends in the day that follows the moment ``day``."""
+        force = {u: lists[u][max(t for t in lists[u] if t <= day)] if min(lists[u]) <= day else set() for u in lists}
+        return {(a, b) for a in force for b in force[a] if a != b and a in force.get(b, ())}
+
+    expected, before = set(), set()
+    for i in range(16):
+        now = friends_at(START + timedelta(days=i))
+        for a, b in now - before:
+            if a < b:
+                shared = sum((a, c) in before and (b, c) in before for c in range(7))
+                expected.add((a, b, START + timedelta(days=i), shared))
+        before = now
+    log = spark.createDataFrame(rows, "user_id long, listed_at timestamp, friends array<long>").repartition(3)
+    assert sorted(map(tuple, change_logs.mutual_friends_when_befriended(log).collect())) == sorted(expected)
+    assert max(row[3] for row in expected) > 1
+
+
+def test_reviewer_rings(spark):
+    # Made-up ratings: many reviewers rate one popular business, few agree on another.
+    rng = random.Random(10)
+    rows = [(i, START + timedelta(days=rng.randrange(60), seconds=rng.randrange(2)), f"u{rng.randrange(45):02d}",
+             "popular" if rng.random() < 0.4 else f"b{rng.randrange(25)}", rng.choice([1.0, 2.0, None])) for i in range(420)]
+    rows += rows[:50]
+    agreed = {}
+    for _, t, u, b, stars in rows:
+        for _, t2, u2, b2, stars2 in rows:
+            if u < u2 and b == b2 and stars is not None and stars == stars2 and abs(t - t2) <= timedelta(days=7):
+                agreed.setdefault((u, u2), set()).add(b)
+    pairs = [pair for pair, found in agreed.items() if len(found) >= 2]
+    ring = {u: u for pair in pairs for u in pair}
+    for _ in ring:
+        for a, b in pairs:
+            ring[a] = ring[b] = min(ring[a], ring[b])
+    expected = sorted((u, r, list(ring.values()).count(r), sum(u in pair for pair in pairs)) for u, r in ring.items())
+    log = spark.createDataFrame(
+        rows, "change_id long, changed_at timestamp, user_id string, business_id string, stars double").repartition(3)
+    assert sorted(map(tuple, review_patterns.reviewer_rings(log).collect())) == expected
+    assert 4 < len(expected) < 45
