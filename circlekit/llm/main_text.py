@@ -39,7 +39,7 @@ BLOCKS = frozenset(
 ENDS = {"li": {"li"}, "dt": {"dt", "dd"}, "dd": {"dt", "dd"}, "tr": {"tr", "td", "th"},
         "td": {"td", "th"}, "th": {"td", "th"}, "option": {"option"}}
 #: Elements whose text is not part of what a page says.
-NEVER = frozenset("button datalist head iframe input script select style svg template textarea".split())
+NEVER = frozenset("button datalist head iframe input script select style svg template textarea title".split())
 #: Elements that are something other than the article, however long, unless an article or main element is in them.
 OTHERS = frozenset("aside dialog footer header menu nav noscript object".split())
 #: Elements that can stand in a head; any other one ends it.
@@ -57,17 +57,38 @@ MARKS = frozenset(
     "notices popup promo promoted related search share sharing sidebar social sponsor sponsored subscribe widget"
     .split()
 )
+#: Words that say where a marked element stands or what it is built of, as in ``sidebar-left`` or ``comment-list``.
+LAYOUT = frozenset(
+    "area article articles bar block blog bottom box button buttons column container content entry fixed form global "
+    "group holder icon icons inner item items left link links list main mobile module outer page panel post posts "
+    "primary region right row secondary section signup site slot sticky stories story text this top unit wrap wrapper "
+    "zone".split()
+)
+#: What an id of a section can mark; other ids are mostly made from the section's heading.
+SECTION_IDS = frozenset("comments disqus sidebar".split())
+HEADINGS = frozenset("h1 h2 h3 h4 h5 h6".split())
 WORDS = re.compile(r"[a-z]+|[A-Z][a-z]*")
 
 
+def is_mark(name: str) -> bool:
+    """Whether a class, id or role says that its element is not the article.
+
+    Every word must be a mark or about layout: ``share-buttons`` is a mark, and
+    ``share-of-income`` is a topic.
+    """
+    words = {word.lower() for word in WORDS.findall(name)}
+    return not MARKS.isdisjoint(words) and words <= MARKS | LAYOUT
+
+
 class _Element:
-    __slots__ = ("tag", "parent", "content", "dropped", "marked", "frame", "prose", "chars", "link_chars", "tags",
+    __slots__ = ("tag", "parent", "content", "dropped", "marked", "hidden", "frame", "prose", "plain", "parts", "chars", "link_chars", "tags",
                  "link_tags", "density", "sum")
 
     def __init__(self, tag: str, parent: _Element | None, dropped: bool, marked: bool, frame: bool) -> None:
         self.tag, self.parent, self.dropped, self.marked, self.frame = tag, parent, dropped, marked, frame
         self.content: list[str | _Element] = []
-        self.prose = self.chars = self.link_chars = self.tags = self.link_tags = 0
+        self.hidden = self.parts = False
+        self.prose = self.plain = self.chars = self.link_chars = self.tags = self.link_tags = 0
         self.density = self.sum = 0.0
 
 
@@ -79,12 +100,17 @@ class _Page(HTMLParser):
         self.top = _Element("html", None, False, False, False)
         self.elements = [self.top]
 
-    def _is_marked(self, tag: str, names: set[str], hidden: bool) -> bool:
-        if tag in ("html", "body", "main"):
+    def _is_marked(self, tag: str, attrs: list[tuple[str, str | None]]) -> bool:
+        if tag in ("html", "body", "main") or tag in HEADINGS:
             return False
         if tag == "header" and not self._inside({"article", "main"}):
             return True
-        return hidden or tag == "form" or tag in OTHERS - {"header"} or not MARKS.isdisjoint(names)
+        if tag == "form" or tag in OTHERS - {"header"}:
+            return True
+        names = [name for key, value in attrs if key in ("class", "role") for name in (value or "").split()]
+        ids = [value or "" for key, value in attrs if key == "id" and tag != "p"]
+        return any(map(is_mark, names)) or any(
+            name.lower() in SECTION_IDS if tag == "section" else is_mark(name) for name in ids)
 
     def _inside(self, tags: set[str]) -> bool:
         at = self.top
@@ -116,8 +142,10 @@ class _Page(HTMLParser):
             return
         values = [value or "" for name, value in attrs if name in ("class", "id", "role")]
         names = {word.lower() for value in values for word in WORDS.findall(value)}
-        marked = self._is_marked(tag, names, any(name == "hidden" for name, _ in attrs))
+        hidden = any(name == "hidden" for name, _ in attrs)
+        marked = hidden or self._is_marked(tag, attrs)
         element = _Element(tag, self.top, self.top.dropped or tag in NEVER, marked, not FRAME.isdisjoint(names | {tag}))
+        element.hidden = hidden
         self.top.content.append(element)
         self.elements.append(element)
         self.top = element
@@ -145,18 +173,22 @@ def _with_ancestors(element: _Element | None) -> list[_Element]:
 def _drop_marked(elements: list[_Element]) -> None:
     """Drop what is marked as something other than the article, but nothing that the article is in.
 
-    Marks such as ``with-sidebar`` or ``no-comments`` also stand on elements
-    around an article.  So a marked element stays, and only marked parts inside
-    it are dropped, if it holds the longest article or main element, or most of
-    the page's text outside links.  The latter does not count for a part beside
-    an article element, such as long comments, unless marks set that element apart.
+    A mark such as ``sidebar-right`` can also stand on an element around an
+    article, and a form or a hidden element can be around a whole page.  So a marked
+    element stays, and only marked parts inside it are dropped, if it holds the longest
+    article or main element.  Without an article element it also stays if it holds most
+    of the page's text outside links.  One that its name marks must then be a layout,
+    with other parts of the page inside, and not just a long sidebar.
     """
     page = elements[0]
     for e in reversed(elements):
         if not e.dropped and e.tag != "a":
-            e.prose += sum(len(c) - c.count(" ") for c in e.content if isinstance(c, str) and not c.isspace())
-            if e.parent is not None:
-                e.parent.prose += e.prose
+            own = sum(len(c) - c.count(" ") for c in e.content if isinstance(c, str) and not c.isspace())
+            e.prose, e.plain = e.prose + own, e.plain + own
+            if (up := e.parent) is not None:
+                up.prose += e.prose
+                up.plain += 0 if e.marked else e.plain
+                up.parts |= e.parts or e.marked
     # A comment or a teaser can be an article element too, but a marked or a short one.
     articles = [e for e in elements if e.tag == "article" and (not e.marked or 2 * e.prose > page.prose) and e.prose]
     mains = [e for e in elements if e.tag == "main" and e.prose]
@@ -168,6 +200,8 @@ def _drop_marked(elements: list[_Element]) -> None:
             e.dropped = True
         elif e.marked and e.tag != "article" and e not in around:
             holds_most = e.tag not in OTHERS and 2 * e.prose > page.prose
+            if e.tag != "form" and not e.hidden:
+                holds_most = holds_most and e.parts and 2 * e.plain > page.prose
             if holds_most and article is not None:
                 above = _with_ancestors(e)
                 holds_most = article in above or not marks_above.issubset(above)
@@ -277,7 +311,7 @@ def extract_main_text(html: str | None) -> str:
 
 
 def extract_pages(pages: DataFrame, id_col: str = "page_id", html_col: str = "html") -> DataFrame:
-    """Main text of every page: ``id`` and ``text``, one row per input row."""
+    """Main text of every page: ``id`` and ``text``, one row per input row; none for an empty table."""
 
     def extract(batches):
         for table in text_slices(batches, "html"):

@@ -120,6 +120,27 @@ def test_main_text_inside_marked_elements(around):
     assert [line[:4] for line in text.split("\n")] == ["Titl", "Text", "lead", *["body"] * 6]
 
 
+@pytest.mark.parametrize("part", [
+    "<h2 id=related-work>Related</h2>", "<h2 id=search>Search</h2>", "<h3 class=share>Share</h3>",
+    "<section id=share-of-income>The share of income</section>", "<section id=search>Search</section>",
+    "<p class=social-history>History</p>", "<p id=comments>A word on comments</p>",
+    "<div class='navigation-of-ships'>Ships</div>"])
+def test_main_text_keeps_parts_named_for_their_topic(part):
+    page = f"<body><nav>Menu</nav><article>{paragraphs('body', 3, 300)}{part}{paragraphs('more', 2, 200)}</article>"
+    lines = main_text.extract_main_text(page).split("\n")
+    assert len(lines) == 6 and lines[3] == part.split(">")[1].split("<")[0]
+
+
+@pytest.mark.parametrize("part", [
+    "<section id=comments>{}</section>", "<section class='post-comments'>{}</section>", "<div class=share-buttons>{}</div>",
+    "<div id=sidebar-left>{}</div>", "<div class='x adContainer'>{}</div>", "<p class=ad>{}", "<aside>{}</aside>"])
+def test_main_text_without_marked_parts_however_long(part):
+    other = part.format("Other " * 900)
+    for article in ("<article>{}</article>", "<div id=content>{}</div>"):
+        page = f"<title>Name</title><body><nav>Menu</nav>{article.format('<h1>Title</h1><p>A short article.</p>')}{other}"
+        assert main_text.extract_main_text(page) == "Title\nA short article."
+
+
 def test_main_text_without_comments_and_teasers_that_are_long_or_articles():
     text = main_text.extract_main_text(
         f"<main><article><p>Short article.</p></article><div class=comments>{paragraphs('Comment', 9, 500)}</div>"
@@ -131,6 +152,7 @@ def test_main_text_of_odd_pages(frame):
     rows = [(1, None), (2, ""), (3, "<p>"), (4, "just text"), (5, "<div>" * 3000 + "deep"), (6, "<nav>x</nav>")]
     got = {r.id: r.text for r in main_text.extract_pages(frame(rows, "page_id long, html string")).collect()}
     assert got == {1: "", 2: "", 3: "", 4: "just text", 5: "deep", 6: ""}
+    assert main_text.extract_pages(frame([], "page_id long, html string")).collect() == []
 
 
 def legal(roles):
