@@ -139,9 +139,14 @@ def format_chats(
     rows = turns.select(
         F.col(conv_col).alias("conv_id"), F.col(turn_col).cast("long").alias("turn"),
         F.lower(F.trim(role_col)).alias("role"), F.coalesce(text_col, F.lit("")).alias("text"),
-        F.coalesce(F.floor(F.col(turn_col) / turns_per_part), F.lit(0)).cast("long").alias("part"),
     )
     kind = rows.schema["conv_id"].dataType.simpleString()
+    # Only conversations that span more numbers than a part holds are cut, from their first turn on.
+    long_ = rows.groupBy(F.col("conv_id").alias("c")).agg(
+        F.min("turn").alias("first"), F.max("turn").alias("final")).where(F.col("final") - F.col("first") >= turns_per_part)
+    part = F.coalesce(F.floor((F.col("turn") - F.col("first")) / turns_per_part), F.lit(0)).cast("long")
+    rows = rows.join(long_, F.col("conv_id").eqNullSafe(F.col("c")), "left").select(
+        rows["*"], part.alias("part"), F.col("first").isNotNull().alias("cut"))
 
     def borders(conv: pd.DataFrame) -> pd.DataFrame:
         """Cheapest state before and after each part, from the parts' own least costs."""
@@ -184,11 +189,8 @@ def format_chats(
         )
 
     # Only conversations with several parts need the states at their borders.
-    spans = rows.groupBy("conv_id").agg(F.min("part").alias("low"), F.max("part").alias("high"))
-    long_ = spans.where("low < high").select(F.col("conv_id").alias("c"))
     known = (
-        rows.select("conv_id", "part", "turn", "role")
-        .join(long_, F.col("conv_id").eqNullSafe(F.col("c")), "left_semi")
+        rows.where("cut").select("conv_id", "part", "turn", "role")
         .groupBy("conv_id", "part")
         .applyInPandas(part_costs, f"conv_id {kind}, part long, "
                                    "costs array<struct<before:string,after:string,cost:double>>")
@@ -198,7 +200,7 @@ def format_chats(
     )
     return (
         rows.join(known, F.col("conv_id").eqNullSafe(F.col("c")) & (F.col("part") == F.col("p")), "left")
-        .drop("c", "p").withColumn("last", F.coalesce("last", F.lit(True)))
+        .drop("c", "p", "cut").withColumn("last", F.coalesce("last", F.lit(True)))
         .groupBy("conv_id", "part")
         .applyInArrow(render, f"conv_id {kind}, part long, text string, n_turns long, merged long, "
                                "relabelled long, inserted long")

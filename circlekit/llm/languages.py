@@ -104,6 +104,8 @@ class LanguageModels:
 
     def predict(self, texts: list[str | None]) -> tuple[list[str], np.ndarray, np.ndarray]:
         """(language, its probability from 0 to 1, whether the text is rejected)."""
+        if not self.languages:
+            return [UNKNOWN] * len(texts), np.zeros(len(texts)), np.ones(len(texts), dtype=bool)
         length, entropy = self.entropies(texts)
         best = entropy.argmin(axis=1)
         rows = np.arange(len(texts))
@@ -145,13 +147,13 @@ def train(
     documents of each language with the least hash of their id.  A tenth of
     it is kept from the counts and calibrates rejection: a text is rejected when its cross-entropy is more than
     ``tolerance`` times the highest one among those.  Rows without text or
-    language are ignored; without any labelled row there is nothing to learn
-    from, and ``ValueError`` is raised.
+    language are ignored; without any labelled row no language is learned, and
+    every text is rejected as ``und``.
     """
     labelled = docs.where(F.col(lang_col).isNotNull() & F.col(text_col).isNotNull())
     sizes = labelled.groupBy(F.col(lang_col).alias("lang")).count().collect()
     if not sizes:
-        raise ValueError("no row has both a text and a language")
+        return LanguageModels([], [], np.zeros(0), np.zeros(0))
     # Of a large language only the lowest hashes are ranked: on average four
     # times as many as are needed.  Ids are chosen before any text is read.
     share = F.create_map(*[F.lit(x) for lang, n in sizes for x in (lang, min(1.0, 4 * docs_per_language / n))])

@@ -4,9 +4,10 @@ Every document has a hash.  Per source, the words of all documents are summed
 by hash bucket; the running sum shows the bucket in which the source's budget
 ends, and only that bucket is split further, until the budget ends at a single
 document.  Selecting documents is then a comparison of their hash with a
-threshold.  Thresholds are nested: a larger budget keeps what a smaller one
-took.  The words still missing in front of a long document are offered, in
-the same way, to the shorter documents behind it.
+threshold.  These thresholds are nested: those of a larger budget lie behind those
+of a smaller one.  The words still missing in front of a long document are offered, in
+the same way, to the shorter documents behind it; these few can make room for
+the long one when the budget grows.
 """
 
 from __future__ import annotations
@@ -122,7 +123,8 @@ def select_words(
     times, and the hash decides which are taken once more.  Rounds for shorter
     documents end when every source is within ``closeness`` of its target; after
     ``most_rounds`` of them the remaining distance stands.  Adds
-    ``source_size``, ``target`` and ``times``.
+    ``source_size``, ``target``, ``times`` and ``missing``, the words that the source
+    falls short of its target in the end (less than 0: those beyond it).
     """
     whole = F.when(F.col("source_size") > 0, F.floor(F.col("target") / F.col("source_size")))
     targets = materialize(
@@ -140,8 +142,9 @@ def select_words(
         over = F.col("next_size") - F.col("left")
         take_it = F.col("next_size").isNotNull() & (over < F.col("left")) & (
             (over <= F.col("target") * closeness) | F.lit(round_ == most_rounds - 1))
-        taken.append(ends.select("source", "first", "longest",
-                                 (F.col("last") + take_it.cast("int")).alias("last")))
+        taken.append(ends.select(
+            "source", "first", "longest", (F.col("last") + take_it.cast("int")).alias("last"),
+            F.lit(round_).alias("round"), F.when(take_it, -over).otherwise(F.col("left")).alias("missing")))
         open_ = ends.where(~take_it & F.col("next_size").isNotNull()
                            & (F.col("left") > F.col("target") * closeness)).select(
             "source", "target", F.col("left").alias("budget"), (F.col("last") + 1).alias("first"),
@@ -151,7 +154,8 @@ def select_words(
     rules = taken[0]
     for more in taken[1:]:
         rules = rules.unionByName(more)
-    rules = rules.groupBy("source").agg(F.collect_list(F.struct("first", "last", "longest")).alias("rules"))
+    rules = rules.groupBy("source").agg(
+        F.collect_list(F.struct("first", "last", "longest")).alias("rules"), F.max_by("missing", "round").alias("missing"))
     facts = targets.join(rules.withColumnRenamed("source", "r"),
                          F.col("source").eqNullSafe(F.col("r")), "left").drop("r", "budget")
     facts = facts.withColumnRenamed("source", "s")
@@ -160,6 +164,7 @@ def select_words(
     return _with_facts(docs, facts).select(
         *docs.columns, "source_size", "target",
         (F.col("whole") + F.coalesce(once_more, F.lit(False)).cast("int")).cast("bigint").alias("times"),
+        F.coalesce("missing", F.lit(0)).alias("missing"),
     )
 
 
@@ -170,7 +175,8 @@ def mix_sources(
     """Decide how often each document enters a mix of the given source weights.
 
     Returns ``id``, ``source``, ``size`` (words), ``source_size``, ``target``
-    (the source's) and ``times``, one row per document.  Null texts have size
+    (the source's), ``times`` and ``missing`` (words that the source's documents taken
+    fall short of the target), one row per document.  Null texts have size
     0; null is a source of its own; documents that share an id are taken or
     left together.  An empty table gives no rows.
     """

@@ -181,7 +181,8 @@ def pack(pieces: DataFrame, window: int = 2048, length: str = "length", order: s
     """Give every piece a ``sequence_id`` and an ``offset`` in that sequence.
 
     ``pieces`` needs a ``length`` of 1 to ``window`` and an ``order`` column
-    that tells pieces of equal length apart; other columns pass through.
+    that tells pieces of equal length apart; other columns pass through, but for
+    earlier ones named ``sequence_id`` or ``offset``, which are replaced.
     Each sequence is filled from 0 without gaps.  The driver sees one count per
     length.  An empty table gives no rows.
     """
@@ -197,10 +198,10 @@ def pack(pieces: DataFrame, window: int = 2048, length: str = "length", order: s
             used[n] += repeats
             offset += n
         first += repeats
-    plan = spark.createDataFrame(slots, "n long, rank_from long, rank_to long, shift long, offset long")
+    plan = spark.createDataFrame(slots, "__length long, __from long, __to long, __shift long, __offset long")
     ranked = number_rows(pieces, length, order, "__rank")
     return ranked.join(
         F.broadcast(plan),
-        (F.col(length) == F.col("n")) & (F.col("__rank") >= F.col("rank_from"))
-        & (F.col("__rank") < F.col("rank_to")),
-    ).select(*pieces.columns, (F.col("__rank") + F.col("shift")).alias("sequence_id"), "offset")
+        (F.col(length) == F.col("__length")) & (F.col("__rank") >= F.col("__from")) & (F.col("__rank") < F.col("__to")),
+    ).select(*[name for name in pieces.columns if name not in ("sequence_id", "offset")],
+             (F.col("__rank") + F.col("__shift")).alias("sequence_id"), F.col("__offset").alias("offset"))

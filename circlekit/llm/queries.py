@@ -57,7 +57,7 @@ def source_mix(spark: SparkSession, folder: str) -> DataFrame:
     mixed = mixing.mix_sources(read_table(spark, folder, "documents"), SOURCE_WEIGHTS)
     return mixed.select(
         F.col("id").alias("doc_id"), "size", "source_size", "target",
-        (F.col("size") * F.col("times")).alias("taken"), "times",
+        (F.col("size") * F.col("times")).alias("taken"), "times", "missing",
     )
 
 

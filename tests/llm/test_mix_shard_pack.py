@@ -33,14 +33,15 @@ def test_mix_comes_near_its_targets(frame):
             size = rng.choice([0, 5, 20, 20, 60, 900])
             rows.append((len(rows), " \t".join(["w"] * size) or None, source, "clash"))
     got = mixing.mix_sources(frame(rows, "doc_id long, text string, source string, target string"), [5, 2, 1])
-    sizes, taken, target = Counter(), Counter(), {}
+    sizes, taken, target, missing = Counter(), Counter(), {}, {}
     for r in got.collect():
         sizes[r.source] += r.size
         taken[r.source] += r.size * r.times
-        target[r.source] = r.target
+        target[r.source], missing[r.source] = r.target, r.missing
         assert 0 <= r.times <= 3
     assert sum(1 for _ in rows) == got.count()
     assert target == pytest.approx(fair_targets(sizes, [5, 2, 1], 3))
+    assert {s: taken[s] + missing[s] for s in sizes} == pytest.approx(target, abs=1)
     for source in ("a", "c", None):
         assert taken[source] == pytest.approx(target[source], rel=0.02)
 
@@ -110,5 +111,12 @@ def test_packed_ids_come_back(frame, tokenizers_dir):
     assert sum(sequences.values()) > 0.9 * 256 * len(sequences)
 
 
+def test_packing_with_clashing_columns(frame):
+    rows = frame([(i, 1 + i % 5, "x", 7, 8) for i in range(40)], "id long, length long, n string, offset long, rank_from long")
+    got = packing.pack(rows, window=8).collect()
+    places = {(r.sequence_id, r.offset + i) for r in got for i in range(r.length)}
+    assert len(got) == 40 and len(places) == sum(r.length for r in got) and {r.n for r in got} == {"x"}
+
+
 def test_packing_nothing(frame):
     assert packing.pack(frame([], "id long, length long")).count() == 0

@@ -32,9 +32,13 @@ def test_languages_are_told_apart(frame, labelled):
     assert {i for i, r in got.items() if r.rejected} == {2, 3, 4, 6}
 
 
-def test_learning_from_nothing_is_an_error(frame):
-    with pytest.raises(ValueError):
-        languages.train(frame([(1, "text", None)], "doc_id long, text string, lang string"))
+def test_without_labels_or_rows_no_language_is_known(frame):
+    schema = "doc_id long, text string, lang string"
+    docs = frame([(1, "some text", None), (2, None, "en")], schema)
+    rows = languages.identify(docs, languages.train(docs)).collect()
+    assert sorted(map(tuple, rows)) == [(1, "und", 0.0, True), (2, "und", 0.0, True)]
+    none = frame([], schema)
+    assert languages.identify(none, languages.train(none)).collect() == []
 
 
 def test_letter_probabilities_sum_to_one(frame, labelled):
@@ -187,6 +191,13 @@ def test_repairs_are_cheapest():
             assert min(best.values()) == brute_repair(roles, chat.Costs())
 
 
+def test_a_chat_is_one_row_whatever_its_first_turn(frame):
+    # Made-up chats: one of two turns, and one that spans more numbers than a part holds.
+    rows = [(1, 999, "user", "a"), (1, 1000, "assistant", "b"), (2, 5, "user", "c"), (2, 1005, "assistant", "d")]
+    got = chat.format_chats(frame(rows, "conv_id long, turn long, role string, text string")).collect()
+    assert sorted((r.conv_id, r.part, r.n_turns) for r in got) == [(1, 0, 2), (2, 0, 1), (2, 1, 1)]
+
+
 @pytest.mark.parametrize("part", [1000, 3])
 def test_rendered_chats_are_legal_whatever_the_parts(frame, part):
     rng = random.Random(9)
