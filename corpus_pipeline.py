@@ -36,13 +36,15 @@ def drop_near_duplicates(spark: SparkSession, docs: DataFrame, folder: str) -> D
 
 
 def mix_sources(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Repeat or drop documents so that the sources have their target weights."""
-    mixed = mixing.mix_sources(docs, queries.SOURCE_WEIGHTS).where("times > 0").select("id", "times")
-    return (
-        docs.join(mixed, docs["doc_id"].eqNullSafe(mixed["id"]))
-        .withColumn("times", F.explode(F.sequence(F.lit(1), F.col("times").cast("int"))))
-        .select(docs.columns)
-    )
+    """Repeat or drop documents so that the sources have their target weights.
+
+    Documents that share id, source and text are taken equally often.
+    """
+    key = F.struct("doc_id", "source", F.xxhash64("text"))
+    mixed = mixing.mix_sources(docs.select(key.alias("doc_id"), "source", "text"), queries.SOURCE_WEIGHTS)
+    times = mixed.where("times > 0").groupBy("id").agg(F.first("times").cast("int").alias("times"))
+    rows = docs.select(F.struct("*").alias("row"), key.alias("id")).join(times, "id")
+    return rows.select("row", F.explode(F.sequence(F.lit(1), "times"))).select("row.*")
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
