@@ -16,8 +16,8 @@ from circlekit.sources import tables
 
 _CLEAN_EDGES = r"""
 tokens AS (
-  SELECT user_id, regexp_replace(t, '^\\s+|\\s+$', '') AS token
-  FROM friend_lists LATERAL VIEW explode(split(coalesce(friends, ''), ',')) x AS t
+  SELECT user_id, token
+  FROM friend_lists LATERAL VIEW explode(split(coalesce(friends, ''), ',')) x AS token
 ),
 edges AS (
   SELECT DISTINCT user_id, CAST(token AS BIGINT) AS friend_id
