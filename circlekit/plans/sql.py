@@ -22,7 +22,7 @@ tokens AS (
 edges AS (
   SELECT DISTINCT user_id, CAST(token AS BIGINT) AS friend_id
   FROM tokens
-  WHERE token RLIKE '^[0-9]+$'
+  WHERE token RLIKE '\\A[0-9]+\\z'
     AND try_cast(token AS BIGINT) IS NOT NULL
     AND try_cast(token AS BIGINT) <> user_id
 ),
