@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 from circlekit.operators import (
     adjacency,
     approx,
+    betweenness,
     change_logs,
     directory,
     iterative,
@@ -355,6 +356,10 @@ def label_propagation_communities(spark: SparkSession, base_dir: str) -> DataFra
 # --- approximate answers ---------------------------------------------------
 
 
+def bridging_members(spark: SparkSession, base_dir: str) -> DataFrame:
+    return betweenness.bridging_members(tables.friend_lists(spark, base_dir))
+
+
 def approx_triangle_count(spark: SparkSession, base_dir: str) -> DataFrame:
     return approx.approx_triangle_count(tables.friend_lists(spark, base_dir))
 

@@ -94,6 +94,28 @@ def hops(sets, adj, source: int) -> dict[int, int]:
     return dist
 
 
+def betweenness(adj) -> dict[int, float]:
+    """Mean share of the shortest chains between two others that pass through each member."""
+    out = dict.fromkeys(adj, 0.0)
+    for s in adj:
+        chains, dist, seen = defaultdict(int, {s: 1}), {s: 0}, [s]
+        for u in seen:
+            for v in adj[u]:
+                if v not in dist:
+                    dist[v] = dist[u] + 1
+                    seen.append(v)
+                if dist[v] == dist[u] + 1:
+                    chains[v] += chains[u]
+        behind = dict.fromkeys(seen, 0.0)
+        for v in reversed(seen[1:]):
+            for u in adj[v]:
+                if dist[u] == dist[v] - 1:
+                    behind[u] += chains[u] / chains[v] * (1 + behind[v])
+            out[v] += behind[v]
+    others = (len(adj) - 1) * (len(adj) - 2)
+    return {v: total / others if others else 0.0 for v, total in out.items()}
+
+
 def pagerank(adj, damping: float = 0.85, rounds: int = 300) -> dict[int, float]:
     nodes = [u for u in adj if adj[u]]
     n = len(nodes)

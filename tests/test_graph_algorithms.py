@@ -80,6 +80,33 @@ def test_triangle_estimate_from_many_samples(spark, small_dir):
     assert all(abs(estimate - exact) <= 0.05 * exact for estimate in found)
 
 
+def test_bridging_members(spark, small_dir):
+    rows = jobs.bridging_members(spark, small_dir).collect()
+    want = brute.betweenness(brute.confirmed(brute.listed_sets(f"{small_dir}/friend_lists.parquet")))
+    assert len(rows) == len(want)
+    assert all(abs(r.betweenness - want[r.user_id]) <= 0.01 for r in rows)
+
+
+@pytest.mark.parametrize("edges", [
+    [],
+    [(1, 2)],
+    [(1, 2), (2, 3)],
+    # A chain of eight with a fork in it, a ring of five and a pair apart from it.
+    [(1, 2), (2, 3), (3, 4), (4, 5), (3, 14), (14, 5), (5, 6), (6, 7), (7, 8),
+     (21, 22), (22, 23), (23, 24), (24, 25), (25, 21), (31, 32)],
+])
+def test_bridging_members_of_made_up_graphs(spark, edges):
+    from circlekit.operators.betweenness import bridging_members
+    from circlekit.sources import schemas
+
+    both = edges + [(b, a) for a, b in edges]
+    lists = spark.createDataFrame([(a, str(b)) for a, b in [*both, *both[:2]]], schemas.FRIEND_LISTS)
+    got = {r.user_id: r.betweenness for r in bridging_members(lists).collect()}
+    want = brute.betweenness({a: {b for c, b in both if c == a} for a, _ in both})
+    assert set(got) == set(want)
+    assert all(abs(got[v] - want[v]) <= 0.01 for v in want)
+
+
 def test_popular_members_in_blocks(spark, monkeypatch):
     from circlekit.operators import iterative
     from circlekit.sources import schemas
@@ -88,11 +115,11 @@ def test_popular_members_in_blocks(spark, monkeypatch):
     others = list(range(2, 32))
     rows = [(1, ",".join(map(str, others))), *[(i, f"1,{i ^ 1}") for i in others]]
     lists = spark.createDataFrame(rows, schemas.FRIEND_LISTS)
-    whole = iterative._graph
+    whole = iterative.load_graph
     for job in (iterative.pagerank, iterative.k_core_numbers, iterative.label_propagation,
                 lambda lists: iterative.hop_distance(lists, 2)):
         expected = sorted((row[0], round(row[1], 9)) for row in job(lists).collect())
-        monkeypatch.setattr(iterative, "_graph", lambda lists: whole(lists, block=3))
+        monkeypatch.setattr(iterative, "load_graph", lambda lists: whole(lists, block=3))
         assert sorted((row[0], round(row[1], 9)) for row in job(lists).collect()) == expected
         monkeypatch.undo()
     assert not spark.sparkContext._jsc.getPersistentRDDs()
