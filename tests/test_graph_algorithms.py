@@ -107,6 +107,21 @@ def test_bridging_members_of_made_up_graphs(spark, edges):
     assert all(abs(got[v] - want[v]) <= 0.01 for v in want)
 
 
+def test_bridging_member_in_blocks(spark, monkeypatch):
+    from circlekit.operators import betweenness
+    from circlekit.sources import schemas
+
+    # Made up: one member is a friend of all others, and blocks hold three edges.
+    adj = {1: set(range(2, 16)), **{i: {1, i ^ 1} for i in range(2, 16)}}
+    lists = spark.createDataFrame([(a, ",".join(map(str, f))) for a, f in adj.items()], schemas.FRIEND_LISTS)
+    whole = betweenness.load_graph
+    monkeypatch.setattr(betweenness, "load_graph", lambda lists: whole(lists, block=3))
+    got = {r.user_id: r.betweenness for r in betweenness.bridging_members(lists).collect()}
+    want = brute.betweenness(adj)
+    assert set(got) == set(want) and all(abs(got[v] - want[v]) <= 0.01 for v in want)
+    assert not spark.sparkContext._jsc.getPersistentRDDs()
+
+
 def test_popular_members_in_blocks(spark, monkeypatch):
     from circlekit.operators import iterative
     from circlekit.sources import schemas
