@@ -15,6 +15,7 @@ from circlekit.operators import (
     approx,
     betweenness,
     change_logs,
+    cores,
     directory,
     iterative,
     learning,
@@ -342,7 +343,7 @@ def pagerank(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def k_core_numbers(spark: SparkSession, base_dir: str) -> DataFrame:
-    return iterative.k_core_numbers(tables.friend_lists(spark, base_dir))
+    return cores.k_core_numbers(tables.friend_lists(spark, base_dir))
 
 
 def hop_distance_from_user(spark: SparkSession, base_dir: str) -> DataFrame:

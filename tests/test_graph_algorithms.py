@@ -34,6 +34,31 @@ def test_k_core_numbers(spark, graph):
     assert got == brute.core_numbers(sets, adj)
 
 
+def test_k_core_numbers_in_blocks(spark, small_dir, monkeypatch):
+    from circlekit.operators import cores
+    from circlekit.sources import tables
+
+    sets = brute.listed_sets(f"{small_dir}/friend_lists.parquet")
+    adj = brute.confirmed(sets)
+    degrees = sorted(map(len, adj.values()))
+    # Many small blocks, and a tenth of the members too popular for one.
+    whole = cores.load_graph
+    monkeypatch.setattr(cores, "load_graph", lambda lists: whole(lists, block=degrees[-len(degrees) // 10]))
+    got = {r.user_id: r.core for r in cores.k_core_numbers(tables.friend_lists(spark, small_dir), block=500).collect()}
+    assert got == brute.core_numbers(sets, adj)
+    assert not spark.sparkContext._jsc.getPersistentRDDs()
+
+
+def test_k_core_numbers_without_friendships(spark):
+    from circlekit.operators.cores import k_core_numbers
+    from circlekit.sources import schemas
+
+    # Made up: a member without friends and one whose listing is not returned.
+    lists = spark.createDataFrame([(1, None), (2, "1")], schemas.FRIEND_LISTS)
+    assert sorted(map(tuple, k_core_numbers(lists).collect())) == [(1, 0), (2, 0)]
+    assert k_core_numbers(lists.limit(0)).count() == 0
+
+
 def test_hop_distance(spark, graph):
     base, sets, adj = graph
     got = {r.user_id: r.hops for r in jobs.hop_distance_from_user(spark, base).collect()}
@@ -131,7 +156,7 @@ def test_popular_members_in_blocks(spark, monkeypatch):
     rows = [(1, ",".join(map(str, others))), *[(i, f"1,{i ^ 1}") for i in others]]
     lists = spark.createDataFrame(rows, schemas.FRIEND_LISTS)
     whole = iterative.load_graph
-    for job in (iterative.pagerank, iterative.k_core_numbers, iterative.label_propagation,
+    for job in (iterative.pagerank, iterative.label_propagation,
                 lambda lists: iterative.hop_distance(lists, 2)):
         expected = sorted((row[0], round(row[1], 9)) for row in job(lists).collect())
         monkeypatch.setattr(iterative, "load_graph", lambda lists: whole(lists, block=3))
