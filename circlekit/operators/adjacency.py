@@ -222,10 +222,10 @@ def symmetrized_adjacency(friend_lists: DataFrame) -> DataFrame:
 
 
 def write_adjacency(friend_lists: DataFrame, path: str, symmetric: bool = False) -> None:
-    """Store the clean (or the symmetrised) adjacency as a table keyed by user_id.
+    """Store the clean (or the symmetrised) adjacency as a new table keyed by user_id.
 
-    The table is a pure function of the lines, so writing it again from the
-    same lines, in any order or split, stores the same rows.
+    The table is a pure function of the lines, so the same lines, in any order
+    or split, store the same rows.
     """
     table = symmetrized_adjacency(friend_lists) if symmetric else read_adjacency(friend_lists)
     write_table(table, path, key=["user_id"])

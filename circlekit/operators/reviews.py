@@ -67,9 +67,9 @@ def review_quarantine(reviews: DataFrame) -> DataFrame:
 
 
 def write_reviews(reviews: DataFrame, valid_path: str, quarantine_path: str) -> None:
-    """Store the valid reviews, and the malformed rows with their reason apart."""
-    valid_reviews(reviews).write.mode("overwrite").parquet(valid_path)
-    review_quarantine(reviews).write.mode("overwrite").parquet(quarantine_path)
+    """Store the valid reviews, and the malformed rows with their reason apart, in two new folders."""
+    valid_reviews(reviews).write.parquet(valid_path)
+    review_quarantine(reviews).write.parquet(quarantine_path)
 
 
 def read_businesses(businesses: DataFrame) -> DataFrame:

@@ -46,7 +46,7 @@ def write_delimited(
     single_file: bool = False,
     order_by: list | None = None,
 ) -> None:
-    """Write ``df`` as delimited text lines under ``path`` (replacing it).
+    """Write ``df`` as delimited text lines under ``path``, which must not exist yet.
 
     With ``order_by`` the lines are globally sorted: a range-partitioned sort
     keeps part files in order, or one sorted file with ``single_file``.  Rows
@@ -56,7 +56,7 @@ def write_delimited(
     if order_by:
         out = out.sortWithinPartitions(*order_by) if single_file else out.orderBy(*order_by)
     lines = delimited_lines(out, sep)
-    lines.write.mode("overwrite").text(path)
+    lines.write.text(path)
 
 
 def read_delimited(spark: SparkSession, path: str) -> DataFrame:
@@ -64,13 +64,13 @@ def read_delimited(spark: SparkSession, path: str) -> DataFrame:
 
 
 def write_table(df: DataFrame, path: str, key: list[str] | None = None) -> None:
-    """Replace a Parquet table; with ``key``, rows are hash-clustered and sorted by it.
+    """Write a new Parquet table; with ``key``, rows are hash-clustered and sorted by it.
 
     Clustering by key puts each key's rows in one file and sorting gives the
     files tight min/max statistics, so lookups by key skip most row groups.
     """
     out = df.repartition(*key).sortWithinPartitions(*key) if key else df
-    out.write.mode("overwrite").parquet(path)
+    out.write.parquet(path)
 
 
 # --- numbered snapshots -----------------------------------------------------
