@@ -686,3 +686,7 @@ def business_rating_turns(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def reviewer_rings(spark: SparkSession, base_dir: str) -> DataFrame:
     return review_patterns.reviewer_rings(spark.read.parquet(tables.table_path(base_dir, "review_log")))
+
+
+def review_ring_evidence(spark: SparkSession, base_dir: str) -> DataFrame:
+    return review_patterns.review_ring_evidence(spark.read.parquet(tables.table_path(base_dir, "review_log")))

@@ -7,12 +7,21 @@ from pyspark.sql import functions as F
 
 from circlekit.operators.components import component_ids
 from circlekit.operators.pairs import pairs_within
+from circlekit.session import checkpoint_dir
 
 
 def partners(review_log: DataFrame, days: int = 7) -> DataFrame:
-    """(user_a, user_b) of reviewers who agree on two businesses or more.
+    """(user_a, user_b) of reviewers who agree on two businesses or more."""
+    return agreements(review_log, days).select("user_a", "user_b").distinct()
 
-    They agree on a business if both gave it the same stars at most ``days`` apart;
+
+def agreements(review_log: DataFrame, days: int = 7) -> DataFrame:
+    """On what partners agree, one row per pair of them, business and stars.
+
+    ``at_a`` and ``at_b`` are the moments of the two ratings closest in time, the earliest
+    of equally close ones, and ``seconds_apart`` lies between them.
+
+    Partners agree on two businesses or more.  They agree on a business if both gave it the same stars at most ``days`` apart;
     every rating ever given counts.
 
     The many reviewers of a popular business who agree on nothing else are never
@@ -40,22 +49,28 @@ def partners(review_log: DataFrame, days: int = 7) -> DataFrame:
 
 
 def _agreeing(candidates: DataFrame, ratings: DataFrame, span: int) -> DataFrame:
-    """Candidates who agree on two businesses; the ratings of the less active one are looked up."""
+    """What candidates who agree on two businesses agree on; the ratings of the less active one are looked up."""
     active = ratings.groupBy("user_id").agg(F.count(F.lit(1)).alias("n"))
     sized = candidates
     for side in "ab":
         sized = sized.join(active.select(F.col("user_id").alias(f"user_{side}"), F.col("n").alias(f"n_{side}")),
                            f"user_{side}")
     fewer = F.col("n_a") <= F.col("n_b")
-    sides = sized.select("user_a", "user_b", F.when(fewer, F.col("user_a")).otherwise(F.col("user_b")).alias("few"),
+    sides = sized.select("user_a", "user_b", fewer.alias("a_is_few"),
+                         F.when(fewer, F.col("user_a")).otherwise(F.col("user_b")).alias("few"),
                          F.when(fewer, F.col("user_b")).otherwise(F.col("user_a")).alias("many"))
     few = ratings.select(F.col("user_id").alias("few"), "business_id", "stars", F.col("at").alias("few_at"))
     many = ratings.select(F.col("user_id").alias("many"), "business_id", "stars", F.col("at").alias("many_at"))
+    apart = F.abs(F.col("few_at") - F.col("many_at")).alias("apart")
+    at_a = F.when(F.col("a_is_few"), F.col("few_at")).otherwise(F.col("many_at")).alias("at_a")
+    at_b = F.when(F.col("a_is_few"), F.col("many_at")).otherwise(F.col("few_at")).alias("at_b")
+    pair = Window.partitionBy("user_a", "user_b")
     return (
-        sides.join(few, "few").join(many, ["many", "business_id", "stars"])
-        .where(F.abs(F.col("few_at") - F.col("many_at")) <= span)
-        .select("user_a", "user_b", "business_id").distinct()
-        .groupBy("user_a", "user_b").agg(F.count(F.lit(1)).alias("n")).where("n >= 2").select("user_a", "user_b")
+        sides.join(few, "few").join(many, ["many", "business_id", "stars"]).where(apart <= span)
+        .groupBy("user_a", "user_b", "business_id", "stars").agg(F.min(F.struct(apart, at_a, at_b)).alias("closest"))
+        .withColumn("several", F.min("business_id").over(pair) != F.max("business_id").over(pair)).where("several")
+        .select("user_a", "user_b", "business_id", "stars", F.timestamp_micros("closest.at_a").alias("at_a"),
+                F.timestamp_micros("closest.at_b").alias("at_b"), (F.col("closest.apart") / 1_000_000).alias("seconds_apart"))
     )
 
 
@@ -74,6 +89,15 @@ def reviewer_rings(review_log: DataFrame) -> DataFrame:
         F.col("node").alias("user_id"), F.col("component").alias("ring_id"), "ring_size", "partner_count")
 
 
+def review_ring_evidence(review_log: DataFrame) -> DataFrame:
+    """What ties each reviewer ring together: every agreement of two partners, with the ring they are in."""
+    checkpoint_dir(review_log.sparkSession)
+    found = agreements(review_log).checkpoint()
+    rings = component_ids(found.select("user_a", "user_b").distinct(), "user_a", "user_b")
+    return found.join(rings.select(F.col("node").alias("user_a"), F.col("component").alias("ring_id")), "user_a").select(
+        "ring_id", "user_a", "user_b", "business_id", "stars", "at_a", "at_b", "seconds_apart")
+
+
 def business_rating_turns(review_log: DataFrame, least: int = 10) -> DataFrame:
     """Where each business's reviews divide best into an earlier and a later part.
 

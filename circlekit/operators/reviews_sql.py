@@ -373,3 +373,26 @@ SELECT business_id, posted AS turned_at, n0 AS reviews_before, a0 AS average_bef
 FROM sides WHERE n0 >= 10 AND n1 >= 10
 QUALIFY row_number() OVER (PARTITION BY business_id ORDER BY round(n0 * v0 + n1 * v1, 7), posted) = 1
 """
+
+REVIEW_RING_EVIDENCE = """
+WITH RECURSIVE ratings AS (SELECT DISTINCT user_id, business_id, stars, changed_at AS at FROM review_log WHERE stars IS NOT NULL),
+closest AS (
+  SELECT a.user_id AS user_a, b.user_id AS user_b, business_id, stars, a.at AS at_a, b.at AS at_b,
+         abs(epoch_us(a.at) - epoch_us(b.at)) AS apart
+  FROM ratings a JOIN ratings b USING (business_id, stars)
+  WHERE a.user_id < b.user_id AND abs(epoch_us(a.at) - epoch_us(b.at)) <= 604800000000
+  QUALIFY row_number() OVER (PARTITION BY a.user_id, b.user_id, business_id, stars ORDER BY apart, a.at, b.at) = 1
+),
+agreed AS (
+  SELECT * FROM closest
+  QUALIFY min(business_id) OVER (PARTITION BY user_a, user_b) <> max(business_id) OVER (PARTITION BY user_a, user_b)
+),
+partners AS (SELECT user_a AS member, user_b AS other FROM agreed UNION SELECT user_b, user_a FROM agreed),
+reached AS (
+  SELECT member, member AS other FROM partners UNION
+  SELECT r.member, p.other FROM reached r JOIN partners p ON r.other = p.member
+),
+rings AS (SELECT member AS user_a, min(other) AS ring_id FROM reached GROUP BY member)
+SELECT ring_id, user_a, user_b, business_id, stars, at_a, at_b, apart / 1000000 AS seconds_apart
+FROM agreed JOIN rings USING (user_a)
+"""
