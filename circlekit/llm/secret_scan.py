@@ -11,8 +11,10 @@ models outweighs how rare secrets are.
 from __future__ import annotations
 
 import re
+from bisect import bisect_left
 from collections import Counter
 from collections.abc import Iterator
+from itertools import accumulate
 
 import numpy as np
 import pyarrow as pa
@@ -54,10 +56,12 @@ def pattern_spans(text: str) -> list[Span]:
 
 def other_strings(text: str, taken: list[Span], least: int) -> list[Span]:
     """Strings of at least ``least`` characters that touch no span of ``taken``."""
-    found = [m.span() for m in re.finditer(STRING % least, text)]
-    if taken:
-        found = [(a, b) for a, b in found if not any(a < end and start < b for start, end, _ in taken)]
-    return [(a, b, RANDOM) for a, b in found]
+    taken = sorted(taken)
+    starts = [start for start, _, _ in taken]
+    # Where all spans up to each one end: a string that begins later touches none of them.
+    ends = [0, *accumulate((end for _, end, _ in taken), max)]
+    found = (m.span() for m in re.finditer(STRING % least, text))
+    return [(a, b, RANDOM) for a, b in found if ends[bisect_left(starts, b)] <= a]
 
 
 def transitions(strings: list[str]) -> tuple[np.ndarray, np.ndarray]:
