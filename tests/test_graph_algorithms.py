@@ -74,14 +74,33 @@ def test_pagerank_within_tolerance(spark, graph):
     assert abs(sum(got.values()) - 1.0) < 1e-6
 
 
-def test_label_propagation_is_a_labelling(spark, graph):
-    base, sets, _ = graph
+def test_label_propagation_settles(spark, graph):
+    base, sets, adj = graph
     rows = jobs.label_propagation_communities(spark, base).collect()
     assert {r.user_id for r in rows} == set(sets)
     sizes = {}
     for r in rows:
         sizes[r.community] = sizes.get(r.community, 0) + 1
     assert all(sizes[r.community] == r.community_size for r in rows)
+    # Every member has a label that is as common among its friends as any other.
+    label = {r.user_id: r.community for r in rows}
+    for user in sets:
+        friends = [label[f] for f in adj.get(user, ())]
+        assert friends.count(label[user]) == max(map(friends.count, friends)) if friends else label[user] == user
+
+
+def test_label_propagation_finds_planted_groups(spark):
+    from circlekit.operators.iterative import label_propagation
+    from circlekit.sources import schemas
+
+    # Made up: two groups of six who all know each other, joined by one friendship, and a pair who could swap for ever.
+    adj = {i: {j for j in range(i // 6 * 6, i // 6 * 6 + 6) if j != i} for i in range(12)}
+    adj[5].add(6), adj[6].add(5), adj.update({20: {21}, 21: {20}})
+    lists = spark.createDataFrame([(i, ",".join(map(str, f))) for i, f in adj.items()], schemas.FRIEND_LISTS)
+    groups = {}
+    for r in label_propagation(lists).collect():
+        groups.setdefault(r.community, set()).add(r.user_id)
+    assert sorted(map(sorted, groups.values())) == [list(range(6)), list(range(6, 12)), [20, 21]]
 
 
 def test_triangle_estimate(spark, graph):
