@@ -354,6 +354,11 @@ def label_propagation_communities(spark: SparkSession, base_dir: str) -> DataFra
     return iterative.label_propagation(tables.friend_lists(spark, base_dir))
 
 
+def community_cohesion(spark: SparkSession, base_dir: str) -> DataFrame:
+    return metrics.community_cohesion(
+        label_propagation_communities(spark, base_dir), tables.friend_lists(spark, base_dir))
+
+
 # --- approximate answers ---------------------------------------------------
 
 

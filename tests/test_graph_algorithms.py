@@ -103,6 +103,29 @@ def test_label_propagation_finds_planted_groups(spark):
     assert sorted(map(sorted, groups.values())) == [list(range(6)), list(range(6, 12)), [20, 21]]
 
 
+def test_community_cohesion(spark):
+    from circlekit.operators.metrics import community_cohesion
+    from circlekit.sources import schemas
+
+    # Made up: members in communities by their id modulo 4, and one who has no friend.
+    adj = {i: {j for j in range(40) if j != i and (i * j + i + j) % 7 == 0} for i in range(40)} | {99: set()}
+    community = {i: i % 4 for i in range(40)} | {99: 99}
+    pairs = [(a, b) for a in adj for b in adj[a] if a < b]
+    expected = {}
+    for c in set(community.values()):
+        ends = [(community[a] == c) + (community[b] == c) for a, b in pairs]
+        inside, out = ends.count(2), ends.count(1)
+        expected[c] = (list(community.values()).count(c), inside, out, inside / (inside + out) if inside + out else None,
+                       inside / len(pairs) - (sum(ends) / 2 / len(pairs)) ** 2)
+    lists = spark.createDataFrame([(i, ",".join(map(str, f))) for i, f in adj.items()], schemas.FRIEND_LISTS)
+    labels = spark.createDataFrame(list(community.items()), "user_id long, community long")
+    got = {r.community: r[1:] for r in community_cohesion(labels, lists).collect()}
+    assert got.keys() == expected.keys()
+    assert all(got[c] == pytest.approx(expected[c]) for c in expected)
+    alone = community_cohesion(labels.where("user_id = 99"), lists.where("user_id = 99")).collect()
+    assert [tuple(r) for r in alone] == [(99, 1, 0, 0, None, 0.0)]
+
+
 def test_triangle_estimate(spark, graph):
     base, _, adj = graph
     row = jobs.approx_triangle_count(spark, base).first()
