@@ -190,3 +190,18 @@ def test_directory_reports(spark):
     cats = {x.category: (x.business_count, x.review_count) for x in
             reviews.category_review_counts(r, b).collect()}
     assert cats["Food"] == (3, 4) and "List()" not in cats and "" not in cats
+
+
+def test_mutual_friends_with_and_without_popular_members(spark, monkeypatch):
+    """Pairs of popular members and of others, of a made-up graph, count alike."""
+    friends = {u: {v for v in range(40) if v != u and (u * v % 7 < 3 or 0 in (u, v))} for u in range(40)}
+    lines = spark.createDataFrame([(u, ",".join(map(str, f))) for u, f in friends.items()], "user_id long, friends string")
+    expected = {(a, b): sorted(friends[a] & friends[b]) for a in friends for b in friends[a] if a < b}
+    expected = {pair: shared for pair, shared in expected.items() if shared}
+    for popular in (5_000, 20, 0):
+        monkeypatch.setattr(mutual, "POPULAR", popular)
+        lists = mutual.mutual_friend_lists(lines).collect()
+        assert {(r.user_a, r.user_b): r.mutual_friends for r in lists} == expected and len(lists) == len(expected)
+        counts = mutual.mutual_friend_counts(lines).collect()
+        assert {(r.user_a, r.user_b): r.mutual_count for r in counts} == {p: len(s) for p, s in expected.items()}
+        assert len(counts) == len(expected)
