@@ -4,7 +4,7 @@
 ``sql_*`` function runs one statement with its parameters bound as named
 markers (``:k``, ``:location``), so user input never becomes SQL text.
 Catalyst plans these statements exactly like the DataFrame jobs: the
-mutual-friend statement uses the same lower-degree-end join, and the filters
+mutual-friend statement likewise takes the shorter list to the longer one, and the filters
 on the directory and the reviews are pushed into the Parquet scans.
 """
 
@@ -34,23 +34,31 @@ pairs AS (
 ),
 deg AS (SELECT user_id, count(*) AS d FROM edges GROUP BY user_id),
 oriented AS (
-  SELECT p.user_a, p.user_b,
-         CASE WHEN da.d < db.d OR (da.d = db.d AND p.user_a < p.user_b)
+  SELECT CASE WHEN da.d < db.d OR (da.d = db.d AND p.user_a < p.user_b)
               THEN p.user_a ELSE p.user_b END AS lo,
          CASE WHEN da.d < db.d OR (da.d = db.d AND p.user_a < p.user_b)
-              THEN p.user_b ELSE p.user_a END AS hi
+              THEN p.user_b ELSE p.user_a END AS hi,
+         greatest(da.d, db.d) AS most
   FROM pairs p
   JOIN deg da ON da.user_id = p.user_a
   JOIN deg db ON db.user_id = p.user_b
 ),
-shared AS (
-  SELECT o.user_a, o.user_b, o.hi, e.friend_id AS m
-  FROM oriented o JOIN edges e ON e.user_id = o.lo
+sized AS (SELECT e.user_id, e.friend_id, deg.d FROM edges e JOIN deg ON deg.user_id = e.user_id),
+lists AS (SELECT user_id, collect_list(friend_id) AS friends FROM sized WHERE d <= 5000 GROUP BY user_id),
+usual AS (
+  SELECT o.lo, o.hi, CAST(size(array_intersect(l.friends, h.friends)) AS BIGINT) AS mutual_count
+  FROM oriented o JOIN lists l ON l.user_id = o.lo JOIN lists h ON h.user_id = o.hi
+  WHERE o.most <= 5000
+),
+popular AS (
+  SELECT s.lo, s.hi, count(*) AS mutual_count
+  FROM (SELECT o.lo, o.hi, e.friend_id AS m FROM oriented o JOIN sized e ON e.user_id = o.lo WHERE o.most > 5000) s
+  LEFT SEMI JOIN (SELECT user_id, friend_id FROM sized WHERE d > 5000) h ON h.user_id = s.hi AND h.friend_id = s.m
+  GROUP BY s.lo, s.hi
 ),
 mutual AS (
-  SELECT s.user_a, s.user_b, count(*) AS mutual_count
-  FROM shared s LEFT SEMI JOIN edges h ON h.user_id = s.hi AND h.friend_id = s.m
-  GROUP BY s.user_a, s.user_b
+  SELECT least(lo, hi) AS user_a, greatest(lo, hi) AS user_b, mutual_count
+  FROM (SELECT * FROM usual WHERE mutual_count > 0 UNION ALL SELECT * FROM popular)
 )
 """
 
