@@ -8,20 +8,18 @@ an unfinished micro-batch with the same batch id and the same rows.
 * ``location_ratings`` is a stream-static semi-join followed by a streaming
   ``dropDuplicates``; Spark's state store remembers the triples already
   emitted and the file sink's commit log makes each output file appear once.
-* ``review_counts``, ``top_reviewed`` and ``business_ratings`` keep their totals
+* ``review_counts`` and ``top_reviewed`` keep their totals
   in Spark's streaming state, spread over all shuffle partitions.  A micro-batch
   yields the totals that it changed, and ``foreachBatch`` only publishes them,
   numbered by the batch, so a replayed batch gives the same table.
+* ``business_ratings`` keeps the latest change of every review in a table of its
+  own: a micro-batch joins it with its changes, all reviews at once.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator
-
-import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 from pyspark.sql.types import DoubleType, LongType, StringType, StructField, StructType
 
 from circlekit.functions.cleaning import review_reason
@@ -49,7 +47,9 @@ TOP = StructType(
         StructField("number_rated", LongType()),
     ]
 )
-CHANGES = "changed_at timestamp, change_id bigint, business_id string, stars double"
+#: The latest change of each review, and the business and stars that it replaced.
+REVIEWS = ("review_id string, changed_at timestamp, change_id bigint, business_id string, stars double, "
+           "old_business_id string, old_stars double")
 RATINGS = "business_id string, review_count bigint, total_stars double"
 
 
@@ -217,30 +217,30 @@ def read_top_reviewed(spark: SparkSession, table: str) -> DataFrame:
 # --- current ratings from a log of changes -----------------------------------------
 
 
-def _move(key: tuple, batches: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-    """Take a review's old rating off its business and add the new one, if the latest change is among ``batches``."""
-    old = state.get if state.exists else None
-    new = old
-    for batch in batches:
-        for row in batch[["changed_at", "change_id", "business_id", "stars"]].itertuples(index=False):
-            change = (row.changed_at.to_pydatetime(), int(row.change_id), row.business_id,
-                      None if pd.isna(row.stars) else float(row.stars))
-            if new is None or change[:2] > tuple(new[:2]):
-                new = change
-    if new is not old:
-        state.update(new)
-        yield pd.DataFrame([(side[2], sign, sign * side[3]) for side, sign in ((old, -1), (new, 1))
-                            if side is not None and side[3] is not None],
-                           columns=["business_id", "review_count", "total_stars"])
-
-
-def rating_moves(changes: DataFrame) -> DataFrame:
-    """What each change of a review adds to its business's number of reviews and sum of stars.
+def _ratings_batch(changes: DataFrame, batch_id: int, table: str) -> None:
+    """Store the latest change of every review in the batch, and publish the ratings that this moves.
 
-    Spark keeps the latest change of every review as its state.
+    Both tables are read as they were before the batch, so a replay gives the same rows.
     """
-    return changes.groupBy("review_id").applyInPandasWithState(
-        _move, RATINGS, CHANGES, "append", GroupStateTimeout.NoTimeout)
+    spark = changes.sparkSession
+    latest = lambda rows, name: rows.groupBy("review_id").agg(
+        F.max(F.struct("changed_at", "change_id", "business_id", "stars")).alias(name))
+    known = sinks.read_parts(spark, f"{table}/reviews", REVIEWS, before=batch_id)
+    moved = latest(changes, "new").join(latest(known, "old"), "review_id", "left").where("old is null or new > old")
+    sinks.publish_snapshot(moved.select(
+        "review_id", "new.*", F.col("old.business_id").alias("old_business_id"), F.col("old.stars").alias("old_stars"),
+    ), f"{table}/reviews", batch_id)
+    # An altered review leaves its business with the old rating and comes back with the new one.
+    sides = F.array(
+        F.struct(F.col("old_business_id").alias("business_id"), F.lit(-1).alias("sign"), F.col("old_stars").alias("stars")),
+        F.struct("business_id", F.lit(1).alias("sign"), "stars"))
+    moves = sinks.read_snapshot(spark, f"{table}/reviews", REVIEWS, before=batch_id + 1).select(
+        F.explode(sides).alias("side")).select("side.*").where("stars is not null").select(
+        "business_id", F.col("sign").cast("bigint").alias("review_count"), (F.col("sign") * F.col("stars")).alias("total_stars"))
+    before = sinks.read_latest(spark, f"{table}/ratings", RATINGS, "business_id", before=batch_id)
+    totals = moves.unionByName(before.join(moves, "business_id", "left_semi")).groupBy("business_id").agg(
+        F.sum("review_count").alias("review_count"), F.sum("total_stars").alias("total_stars"))
+    sinks.publish_snapshot(totals, f"{table}/ratings", batch_id)
 
 
 def run_business_ratings(
@@ -255,16 +255,11 @@ def run_business_ratings(
     """Keep every business's current rating while reviews are written, altered and withdrawn.
 
     The stream is a log of changes in any order.  Each review's latest change
-    counts, so a late one has no effect and none is too late to count.  One query
-    turns changes into moves of ratings, and a second adds them up by business.
+    counts, so a late one has no effect and none is too late to count.
     """
     changes = review_stream(spark, source, files, files_per_batch, schemas.REVIEW_LOG)
-    moves = f"{table}/moves"
-    _run(rating_moves(changes).writeStream.format("parquet").option("path", moves)
-         .option("checkpointLocation", f"{checkpoint}/moves"), available_now)
-    totals = spark.readStream.schema(RATINGS).parquet(moves).groupBy("business_id").agg(
-        F.sum("review_count").alias("review_count"), F.sum("total_stars").alias("total_stars"))
-    return _run(_publish(totals, f"{table}/ratings", f"{checkpoint}/ratings"), available_now)
+    writer = changes.writeStream.foreachBatch(lambda df, i: _ratings_batch(df, i, table))
+    return _run(writer.option("checkpointLocation", checkpoint), available_now)
 
 
 def read_business_ratings(spark: SparkSession, table: str) -> DataFrame:

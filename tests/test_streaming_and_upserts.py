@@ -166,6 +166,18 @@ def test_business_without_reviews_disappears(spark, workdir):
     assert _rows(got, "business_id", "review_count", "average_stars") == [("b2", 1, 2.0)]
 
 
+def test_replayed_batch_moves_ratings_once(spark, workdir):
+    # Made-up changes: a review moves to another business with a new rating, and its batch runs twice.
+    schema = "change_id long, day string, review_id string, business_id string, stars double"
+    first, second = (spark.createDataFrame(rows, schema).withColumn("changed_at", F.to_timestamp("day")) for rows in (
+        [(1, "2020-01-01", "r1", "b1", 4.0), (2, "2020-01-01", "r2", "b1", 2.0), (3, "2020-01-02", "r3", "b3", 1.0)],
+        [(4, "2020-01-03", "r1", "b2", 5.0), (5, "2020-01-02", "r1", "b1", 1.0), (6, "2020-01-04", "r3", "b3", None)]))
+    for number, changes in ((0, first), (1, second), (1, second)):
+        review_streams._ratings_batch(changes, number, f"{workdir}/t")
+    got = review_streams.read_business_ratings(spark, f"{workdir}/t")
+    assert _rows(got, "business_id", "review_count", "average_stars") == [("b1", 1, 2.0), ("b2", 1, 5.0)]
+
+
 def plain_sessions(rows) -> list[tuple]:
     """(user, start, end, number of events) from (event, time, user) rows."""
     found: list[tuple] = []
