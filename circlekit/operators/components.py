@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from circlekit.operators.pairs import join_uneven
-from circlekit.session import checkpoint_dir
+from circlekit.session import checkpoint_dir, stored
 
 
 def _star(pairs: DataFrame) -> DataFrame:
@@ -29,9 +29,9 @@ def component_ids(edges: DataFrame, a: str, b: str) -> DataFrame:
     nodes = edges.select(F.col(a).alias("node"), F.col(b).alias("other")).dropna()
     loops = nodes.where("node = other").select("node", F.col("node").alias("component"))
     # Each edge is held once, from the larger to the smaller node.
-    links = nodes.where("node <> other").select(
+    links = stored(nodes.where("node <> other").select(
         F.greatest("node", "other").alias("node"), F.least("node", "other").alias("other")
-    ).distinct().checkpoint()
+    ).distinct())
     state = None
     while True:
         both = links.unionByName(links.select(F.col("other").alias("node"), F.col("node").alias("other")))
@@ -46,7 +46,7 @@ def component_ids(edges: DataFrame, a: str, b: str) -> DataFrame:
                               ).alias("edge"))
             .select("edge.*").where("node <> other").distinct()
         )
-        links = small.checkpoint()
+        links = stored(small)
         now = links.agg(F.count(F.lit(1)), F.bit_xor(F.xxhash64("node", "other"))).first()
         if now == state:
             break

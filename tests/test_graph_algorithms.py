@@ -8,6 +8,7 @@ import pytest
 
 import brute
 from circlekit import jobs
+from circlekit.operators import cores
 
 FOLDERS = ["sf0.001", "odd"]
 
@@ -49,6 +50,18 @@ def test_k_core_numbers_in_blocks(spark, small_dir, monkeypatch):
     assert not spark.sparkContext._jsc.getPersistentRDDs()
 
 
+def test_size_estimates_do_not_grow_with_rounds(spark, monkeypatch):
+    # A made-up chain of friends in small blocks takes many rounds.
+    lists = spark.range(1, 13).selectExpr("id AS user_id", "concat_ws(',', id - 1, id + 1) AS friends")
+    rounds = []
+    keep = cores.stored
+    monkeypatch.setattr(cores, "stored", lambda df: rounds.append(keep(df)) or rounds[-1])
+    found = {r.user_id: r.core for r in cores.k_core_numbers(lists, block=6).collect()}
+    assert found == dict.fromkeys(range(1, 13), 1)
+    assert len(rounds) > 6
+    assert all(df._jdf.queryExecution().optimizedPlan().stats().sizeInBytes() < 1_000_000 for df in rounds)
+
+
 def test_k_core_numbers_without_friendships(spark):
     from circlekit.operators.cores import k_core_numbers
     from circlekit.sources import schemas
