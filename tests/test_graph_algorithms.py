@@ -3,12 +3,14 @@
 from __future__ import annotations
 
 import os
+import random
 
 import pytest
+from pyspark.sql import functions as F
 
 import brute
 from circlekit import jobs
-from circlekit.operators import cores
+from circlekit.operators import cores, pairs
 
 FOLDERS = ["sf0.001", "odd"]
 
@@ -258,3 +260,18 @@ def test_similar_users_on_overlapping_sets(spark):
     df = spark.createDataFrame(rows, schemas.FRIEND_LISTS)
     got = {(r.user_a, r.user_b): round(r.jaccard, 6) for r in similar_users_by_friends(df).collect()}
     assert got == {(1, 2): round(5 / 7, 6)}
+
+
+def test_bitmaps_tell_different_sets_apart(spark):
+    # Made-up sets of 20 ids: one in four shares 16 of them with the set before it.
+    rng = random.Random(3)
+    sets = {}
+    for i in range(80):
+        kept = sets[i - 1][:16] if i % 4 == 1 else []
+        sets[i] = kept + rng.sample(range(1000 * (i + 1), 1000 * (i + 2)), 20 - len(kept))
+    rows = spark.createDataFrame([(i, x) for i, ids in sets.items() for x in ids], "i int, x bigint")
+    maps = rows.groupBy("i").agg(F.array(*[F.bit_xor(pairs.bitmap_word(F.col("x"), w)) for w in range(pairs.WORDS)]).alias("bits"))
+    near = pairs.may_overlap(F.col("a.bits"), F.col("b.bits"), F.lit(20), F.lit(20), 0.5)
+    left = {(r.a, r.b) for r in maps.alias("a").join(maps.alias("b"), F.col("a.i") < F.col("b.i")).where(near).select(
+        F.col("a.i").alias("a"), F.col("b.i").alias("b")).collect()}
+    assert left == {(i - 1, i) for i in range(80) if i % 4 == 1}
