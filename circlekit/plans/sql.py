@@ -14,69 +14,56 @@ from pyspark.sql import DataFrame, SparkSession
 
 from circlekit.sources import tables
 
-_CLEAN_EDGES = r"""
+_COMPARED_LISTS = r"""
 tokens AS (
   SELECT user_id, token
   FROM friend_lists LATERAL VIEW explode(split(coalesce(friends, ''), ',')) x AS token
 ),
-edges AS (
-  SELECT DISTINCT user_id, CAST(token AS BIGINT) AS friend_id
-  FROM tokens
-  WHERE token RLIKE '\\A[0-9]+\\z'
-    AND try_cast(token AS BIGINT) IS NOT NULL
-    AND try_cast(token AS BIGINT) <> user_id
+lists AS (
+  SELECT user_id, array_sort(collect_set(nullif(
+           CASE WHEN token RLIKE '\\A[0-9]+\\z' THEN try_cast(token AS BIGINT) END, user_id))) AS friends
+  FROM tokens GROUP BY user_id
 ),
-pairs AS (
-  SELECT least(user_id, friend_id) AS user_a, greatest(user_id, friend_id) AS user_b
-  FROM edges
-  GROUP BY least(user_id, friend_id), greatest(user_id, friend_id)
-  HAVING count(*) = 2
+asked AS (SELECT user_id AS hi, size(friends) AS most, explode(friends) AS lo FROM lists),
+sent AS (
+  SELECT a.lo, a.hi, a.most, l.friends AS of_lo
+  FROM asked a JOIN lists l ON l.user_id = a.lo
+  WHERE (size(l.friends) < a.most OR (size(l.friends) = a.most AND a.lo < a.hi))
+    AND array_contains(l.friends, a.hi)
 ),
-deg AS (SELECT user_id, count(*) AS d FROM edges GROUP BY user_id),
-oriented AS (
-  SELECT CASE WHEN da.d < db.d OR (da.d = db.d AND p.user_a < p.user_b)
-              THEN p.user_a ELSE p.user_b END AS lo,
-         CASE WHEN da.d < db.d OR (da.d = db.d AND p.user_a < p.user_b)
-              THEN p.user_b ELSE p.user_a END AS hi,
-         greatest(da.d, db.d) AS most
-  FROM pairs p
-  JOIN deg da ON da.user_id = p.user_a
-  JOIN deg db ON db.user_id = p.user_b
-),
-sized AS (SELECT e.user_id, e.friend_id, deg.d FROM edges e JOIN deg ON deg.user_id = e.user_id),
-lists AS (SELECT user_id, collect_list(friend_id) AS friends FROM sized WHERE d <= 5000 GROUP BY user_id),
 usual AS (
-  SELECT o.lo, o.hi, CAST(size(array_intersect(l.friends, h.friends)) AS BIGINT) AS mutual_count
-  FROM oriented o JOIN lists l ON l.user_id = o.lo JOIN lists h ON h.user_id = o.hi
-  WHERE o.most <= 5000
+  SELECT s.lo, s.hi, CAST(size(array_intersect(s.of_lo, h.friends)) AS BIGINT) AS mutual_count
+  FROM sent s JOIN lists h ON h.user_id = s.hi
+  WHERE s.most <= 5000 AND size(h.friends) <= 5000
 ),
 popular AS (
-  SELECT s.lo, s.hi, count(*) AS mutual_count
-  FROM (SELECT o.lo, o.hi, e.friend_id AS m FROM oriented o JOIN sized e ON e.user_id = o.lo WHERE o.most > 5000) s
-  LEFT SEMI JOIN (SELECT user_id, friend_id FROM sized WHERE d > 5000) h ON h.user_id = s.hi AND h.friend_id = s.m
+  SELECT s.lo, s.hi, count(h.m) AS mutual_count
+  FROM (SELECT lo, hi, explode(of_lo) AS m FROM sent WHERE most > 5000) s
+  LEFT JOIN (SELECT user_id, explode(friends) AS m FROM lists WHERE size(friends) > 5000) h
+    ON h.user_id = s.hi AND h.m = s.m
   GROUP BY s.lo, s.hi
 ),
-mutual AS (
+compared AS (
   SELECT least(lo, hi) AS user_a, greatest(lo, hi) AS user_b, mutual_count
-  FROM (SELECT * FROM usual WHERE mutual_count > 0 UNION ALL SELECT * FROM popular)
-)
+  FROM (SELECT * FROM usual UNION ALL SELECT * FROM popular)
+),
+mutual AS (SELECT * FROM compared WHERE mutual_count > 0)
 """
 
 MUTUAL_FRIEND_COUNTS_SQL = (
-    "WITH " + _CLEAN_EDGES.strip() + "\nSELECT user_a, user_b, mutual_count FROM mutual"
+    "WITH " + _COMPARED_LISTS.strip() + "\nSELECT user_a, user_b, mutual_count FROM mutual"
 )
 
 MUTUAL_FRIEND_COUNTS_WITH_ZERO_SQL = (
     "WITH "
-    + _CLEAN_EDGES.strip()
+    + _COMPARED_LISTS.strip()
     + """
-SELECT p.user_a, p.user_b, coalesce(m.mutual_count, 0) AS mutual_count
-FROM pairs p LEFT JOIN mutual m ON m.user_a = p.user_a AND m.user_b = p.user_b"""
+SELECT user_a, user_b, mutual_count FROM compared"""
 )
 
 TOP_FRIEND_PAIR_PROFILES_SQL = (
     "WITH "
-    + _CLEAN_EDGES.strip()
+    + _COMPARED_LISTS.strip()
     + """,
 top AS (
   SELECT user_a, user_b, mutual_count FROM mutual
