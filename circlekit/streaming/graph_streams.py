@@ -19,7 +19,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from circlekit.operators import adjacency
-from circlekit.operators.mutual import common_neighbor_counts
+from circlekit.operators.mutual import compared_counts
 from circlekit.sources import schemas, sinks
 
 EDGES = "user_id bigint, friend_id bigint"
@@ -44,15 +44,10 @@ def _mutual_batch(fresh: DataFrame, batch_id: int, table: str) -> None:
     spark = fresh.sparkSession
     sinks.publish_snapshot(fresh, f"{table}/edges", batch_id)
     stored = sinks.read_parts(spark, f"{table}/edges", EDGES, before=batch_id + 1)
-    lists = stored.select("user_id", "friend_id")
-    grown = stored.where(F.col("version") == batch_id).select("user_id").distinct()
-    back = lists.select(F.col("user_id").alias("friend_id"), F.col("friend_id").alias("user_id"))
-    touched = (
-        lists.join(grown, "user_id", "left_semi").join(back, ["user_id", "friend_id"], "left_semi")
-        .select(F.least("user_id", "friend_id").alias("user_a"), F.greatest("user_id", "friend_id").alias("user_b"))
-        .distinct()
-    )
-    sinks.publish_snapshot(common_neighbor_counts(touched, lists), f"{table}/counts", batch_id)
+    lists = stored.groupBy("user_id").agg(
+        F.sort_array(F.collect_set("friend_id")).alias("friends"), (F.max("version") == batch_id).alias("fresh"))
+    counts = compared_counts(lists).where("mutual_count > 0").drop("listed")
+    sinks.publish_snapshot(counts, f"{table}/counts", batch_id)
 
 
 def run_incremental_mutual_counts(
