@@ -4,7 +4,8 @@ Addresses are compared by their runs of three characters.  Two that reach the
 wanted share of common runs have one in common among their few rarest ones (see
 "prefix filtering" in Bayardo, Ma and Srikant, "Scaling up all pairs similarity
 search", WWW 2007), so only addresses that share such a rare run are compared,
-and none is missed.  Each distinct text is compared once, however many businesses
+and none is missed.  Bitmaps of their runs tell most of these apart at once; only the
+rest are compared run by run.  Each distinct text is compared once, however many businesses
 share it.
 """
 
@@ -13,7 +14,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from circlekit.operators.pairs import pairs_within
+from circlekit.operators.pairs import WORDS, bitmap_word, may_overlap, pairs_within
 
 RUN = 3
 
@@ -24,22 +25,31 @@ def runs(text: Column) -> Column:
     return F.array_distinct(F.transform(starts, lambda i: F.substring(text, i, F.lit(RUN))))
 
 
-def similar_texts(texts: DataFrame, threshold: float) -> DataFrame:
-    """``text_a`` < ``text_b`` and ``similarity`` of distinct ``text`` values that reach ``threshold``."""
+def candidate_pairs(texts: DataFrame, threshold: float) -> DataFrame:
+    """``text_a`` < ``text_b`` and the sum of their ``sizes`` of all pairs that may reach ``threshold``."""
     cut = texts.select("text", runs(F.col("text")).alias("runs")).select(
         "text", F.size("runs").alias("size"), F.explode("runs").alias("run"))
     frequency = cut.groupBy("run").agg(F.count(F.lit(1)).alias("n"))
-    place = F.row_number().over(Window.partitionBy("text").orderBy("n", "run"))
+    own = Window.partitionBy("text")
+    place = F.row_number().over(own.orderBy("n", "run"))
+    bits = F.array(*[F.bit_xor(bitmap_word(F.col("run"), i)).over(own) for i in range(WORDS)])
     # The small amount keeps a rounding error from shortening the list.
     needed = F.col("size") - F.ceil(F.col("size") * threshold - 1e-9) + 1
-    rare = cut.join(frequency, "run").withColumn("place", place).where(F.col("place") <= needed)
-    rare = rare.select("run", F.struct("text", "size").alias("item"))
-    candidates = (
+    rare = cut.join(frequency, "run").withColumn("bits", bits).withColumn("place", place).where(F.col("place") <= needed)
+    rare = rare.select("run", F.struct("text", "size", "bits").alias("item"))
+    return (
         pairs_within(rare, "run", "item", "a", "b")
         .where(F.least("a.size", "b.size") >= F.greatest("a.size", "b.size") * threshold - 1e-9)
-        .select(F.col("a.text").alias("text_a"), F.col("b.text").alias("text_b"),
-                (F.col("a.size") + F.col("b.size")).alias("sizes")).distinct()
+        .where(may_overlap(F.col("a.bits"), F.col("b.bits"), F.col("a.size"), F.col("b.size"), threshold))
+        # As an aggregate, ``sizes`` keeps Spark from comparing the texts before equal pairs are merged.
+        .groupBy(F.col("a.text").alias("text_a"), F.col("b.text").alias("text_b"))
+        .agg(F.max(F.col("a.size") + F.col("b.size")).alias("sizes"))
     )
+
+
+def similar_texts(texts: DataFrame, threshold: float) -> DataFrame:
+    """``text_a`` < ``text_b`` and ``similarity`` of distinct ``text`` values that reach ``threshold``."""
+    candidates = candidate_pairs(texts, threshold)
     common = F.size(F.array_intersect(runs(F.col("text_a")), runs(F.col("text_b"))))
     return candidates.withColumn("common", common).select(
         "text_a", "text_b", (F.col("common") / (F.col("sizes") - F.col("common"))).alias("similarity"),
